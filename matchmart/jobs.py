@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import diagnostics, marts
+from matchmart.plans import betting, bronze, diagnostics, football, history, marts, odds
 from matchmart.plans.relations import Relations
 from matchmart.session import new_work_dir
 from matchmart.sources.tables import RawTables
@@ -134,3 +134,154 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
               "fct_team_form", "fct_match_vs_odds", "dim_team"}
     built = refresh.refresh_models(raw, f"{work}/models", only=needed)
     return refresh.materialise(refresh.checks_over(raw, built), f"{work}/quality_report")
+
+
+# --- football statistics --------------------------------------------------------
+
+def league_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.league_standings(relations(spark, base_dir).stg_matches)
+
+
+def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.head_to_head(relations(spark, base_dir).stg_matches)
+
+
+def home_advantage_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.home_advantage_by_competition(relations(spark, base_dir).stg_matches)
+
+
+def team_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.team_streaks(relations(spark, base_dir).stg_matches)
+
+
+def competition_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.competition_season_summary(relations(spark, base_dir).stg_matches)
+
+
+# --- snapshot history -------------------------------------------------------------
+
+def match_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.match_status_history(RawTables(spark, base_dir).matches_raw)
+
+
+def score_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.score_corrections(RawTables(spark, base_dir).matches_raw)
+
+
+def rescheduled_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.rescheduled_matches(RawTables(spark, base_dir).matches_raw)
+
+
+def matches_as_of(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
+    return history.matches_as_of(RawTables(spark, base_dir).matches_raw, as_of)
+
+
+def late_snapshots(spark: SparkSession, base_dir: str, min_days: int = 2) -> DataFrame:
+    return history.late_snapshots(RawTables(spark, base_dir).matches_raw, min_days)
+
+
+def team_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.team_name_variants(RawTables(spark, base_dir).matches_raw)
+
+
+# --- raw-table monitoring ---------------------------------------------------------
+
+def _bronze(spark: SparkSession, base_dir: str):
+    raw = RawTables(spark, base_dir)
+    return raw.matches_raw, raw.teams_raw, raw.odds_raw
+
+
+def bronze_load_watermarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.bronze_load_watermarks(*_bronze(spark, base_dir))
+
+
+def batch_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.batch_load_summary(*_bronze(spark, base_dir))
+
+
+def replayed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.replayed_batches(*_bronze(spark, base_dir))
+
+
+def rows_since_watermark(spark: SparkSession, base_dir: str, cutoff_batch: str | None = None,
+                         inclusive: bool = True) -> DataFrame:
+    return bronze.rows_since_watermark(RawTables(spark, base_dir).matches_raw, cutoff_batch, inclusive)
+
+
+def most_repeated_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.most_repeated_events(RawTables(spark, base_dir).odds_raw)
+
+
+def approx_frequent_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.approx_frequent_events(RawTables(spark, base_dir).odds_raw)
+
+
+def approx_distinct_names_per_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.approx_distinct_names_per_competition(RawTables(spark, base_dir).matches_raw)
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bronze.approx_price_quantiles(relations(spark, base_dir).odds_price_snapshots)
+
+
+# --- odds analytics ---------------------------------------------------------------
+
+def price_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.price_movements(relations(spark, base_dir).odds_price_snapshots)
+
+
+def bookmaker_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.bookmaker_margin(relations(spark, base_dir).stg_odds_market_lines)
+
+
+def best_available_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.best_available_odds(relations(spark, base_dir).stg_odds_market_lines)
+
+
+def closing_price_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.closing_price_spread(relations(spark, base_dir).stg_odds_market_lines)
+
+
+def price_implied_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.price_implied_probabilities(relations(spark, base_dir).stg_odds_market_lines)
+
+
+def sportsbook_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.sportsbook_coverage(relations(spark, base_dir).stg_odds_market_lines)
+
+
+def odds_snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = relations(spark, base_dir)
+    return odds.odds_snapshot_coverage(r.raw.odds_raw, r.odds_price_snapshots)
+
+
+def price_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.price_id_conflicts(relations(spark, base_dir).odds_price_snapshots)
+
+
+def odds_as_of_kickoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = relations(spark, base_dir)
+    return odds.odds_as_of_kickoff(r.odds_price_snapshots, r.stg_odds_events)
+
+
+def match_event_link_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = relations(spark, base_dir)
+    return odds.match_event_link_coverage(r.stg_matches, r.int_matches_with_odds)
+
+
+# --- closing odds against results -------------------------------------------------
+
+def favourite_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return betting.favourite_calibration(relations(spark, base_dir).fct_match_vs_odds)
+
+
+def market_accuracy_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return betting.market_accuracy_by_competition(relations(spark, base_dir).fct_match_vs_odds)
+
+
+def favourite_flat_stake_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return betting.favourite_flat_stake_roi(relations(spark, base_dir).fct_match_vs_odds)
+
+
+def biggest_upsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return betting.biggest_upsets(relations(spark, base_dir).fct_match_vs_odds)
