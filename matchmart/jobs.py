@@ -10,8 +10,13 @@ what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchmart.plans import betting, bronze, diagnostics, football, history, marts, odds
+from matchmart.plans import betting, bronze, diagnostics, football, history, incremental, marts, odds
+from matchmart.plans import refresh
+from matchmart.plans.refresh import materialise
+from matchmart.sources import api_pages, landing, ndjson
+from matchmart.sources.versioned import VersionedTable
 from matchmart.plans.relations import Relations
 from matchmart.session import new_work_dir
 from matchmart.sources.tables import RawTables
@@ -119,14 +124,12 @@ def diag_missing_participant_mappings(spark: SparkSession, base_dir: str) -> Dat
 
 def refresh_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild every model from the raw tables in dependency order; returns row counts."""
-    from matchmart.plans import refresh
     built = refresh.refresh_models(RawTables(spark, base_dir), new_work_dir(spark, "refresh"))
     return refresh.refresh_summary(spark, built)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the checked relations, evaluate all declared checks and write the report."""
-    from matchmart.plans import refresh
     raw = RawTables(spark, base_dir)
     work = new_work_dir(spark, "quality")
     needed = {"stg_matches", "stg_teams", "stg_odds_events", "stg_odds_market_lines", "int_team_mapping",
@@ -285,3 +288,61 @@ def favourite_flat_stake_roi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def biggest_upsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return betting.biggest_upsets(relations(spark, base_dir).fct_match_vs_odds)
+
+
+# --- ingestion and maintenance ------------------------------------------------------
+
+def load_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate and parse the landed envelope files, append them to raw tables, and
+    return the loaded envelopes.  Rejected files are written to a report table."""
+    work = new_work_dir(spark, "landed")
+    lines = RawTables(spark, base_dir).landing_lines
+    envelopes = materialise(landing.parse_envelopes(lines), f"{work}/loaded_envelopes")
+    materialise(landing.rejected_files(lines), f"{work}/rejected_files")
+    landing.append_raw(envelopes, f"{work}/raw")
+    return envelopes
+
+
+def unwrap_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return api_pages.unwrap_api_pages(RawTables(spark, base_dir).api_pages)
+
+
+def write_ndjson_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the raw tables as one NDJSON file per feed and batch; returns the lines written."""
+    raw = RawTables(spark, base_dir)
+    out = new_work_dir(spark, "ndjson")
+    lines = ndjson.envelope_lines(raw.matches_raw, raw.teams_raw, raw.odds_raw)
+    ndjson.write_ndjson_batches(lines, out)
+    return lines
+
+
+def compact_bronze_replays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace each raw table by its distinct rows, publishing the compacted
+    version atomically; returns the compacted rows of all three tables."""
+    raw = RawTables(spark, base_dir)
+    root = new_work_dir(spark, "bronze")
+    parts = []
+    for feed, name in (("matches", "matches_raw"), ("teams", "teams_raw"), ("odds", "odds_raw")):
+        table = VersionedTable(spark, f"{root}/{name}")
+        table.register(f"{base_dir.rstrip('/')}/{name}.parquet")
+        table.publish(bronze.compact_replays(table.read()), partition_by=["batch_id"])
+        parts.append(bronze.as_bronze(feed, table.read()))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def fct_matches_incremental(spark: SparkSession, base_dir: str, cutoff_batch: str | None = None) -> DataFrame:
+    """Full build from batches before the cut-off, then an incremental merge of later loads."""
+    raw = RawTables(spark, base_dir)
+    target = VersionedTable(spark, new_work_dir(spark, "fct_matches_incremental"))
+    return incremental.incremental_match_facts(raw, target, cutoff_batch)
+
+
+def team_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned team dimension: built from all but the newest load, then merged with it."""
+    teams_raw = RawTables(spark, base_dir).teams_raw
+    target = VersionedTable(spark, new_work_dir(spark, "team_history"))
+    last = bronze.newest(teams_raw, "loaded_at")
+    earlier = teams_raw.where(F.col("loaded_at") < F.lit(last)) if last is not None else teams_raw
+    incremental.update_team_history(target, earlier)
+    incremental.update_team_history(target, teams_raw)
+    return target.read()
