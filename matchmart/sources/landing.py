@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchmart.operators.nested import STRICT
-
 #: Envelope fields per feed; the payload key holds the record as raw JSON text.
 ENVELOPES = {
     "matches": T.StructType([T.StructField("competition", T.StringType()), T.StructField("batch_id", T.StringType()),
@@ -53,10 +51,10 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 def file_status(lines: DataFrame) -> DataFrame:
     """Per landed file: records (non-blank lines) and malformed lines (not a JSON object)."""
-    body = non_blank(lines)
-    return body.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.json_object_keys("line").isNull()).alias("malformed_lines"),
+    blank = F.col("line").rlike(r"^\s*$")
+    return lines.groupBy("file_name").agg(
+        F.count_if(~blank).alias("records"),
+        F.count_if(~blank & F.json_object_keys("line").isNull()).alias("malformed_lines"),
         F.max("landed_at").alias("landed_at"),
     )
 
@@ -70,13 +68,16 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     """One row per envelope of every file without a malformed line.
 
     Each feed's envelope is parsed with its declared schema; the payload is
-    kept as JSON text and the envelope's ``source`` is dropped.
+    kept as JSON text and the envelope's ``source`` is dropped.  Envelopes
+    are parsed leniently because a rejected file's malformed line may be
+    parsed before the rejection filter applies (Spark is free to reorder
+    them); every loaded line has already been checked to be a JSON object.
     """
     body = non_blank(lines).withColumn("feed", feed_of(F.col("file_name")))
     good = body.join(rejected_files(lines).select("file_name"), "file_name", "left_anti")
     parts = []
     for feed, schema in ENVELOPES.items():
-        env = good.where(F.col("feed") == feed).withColumn("e", F.from_json("line", schema, STRICT))
+        env = good.where(F.col("feed") == feed).withColumn("e", F.from_json("line", schema))
         has = {f.name for f in schema.fields}
         parts.append(env.select(
             "feed", "file_name", "line_no",

@@ -23,6 +23,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("format", T.StringType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("tag", T.LongType()),
 ])
 
 
@@ -42,28 +43,32 @@ class VersionedTable:
                 return None
             raise
 
-    def current(self) -> dict | None:
-        """The newest committed version record, or None if nothing was committed."""
+    def current(self, before_tag: int | None = None) -> dict | None:
+        """The newest committed version record (only those tagged below
+        ``before_tag`` if given), or None if there is none."""
         log = self._log()
         if log is None:
             return None
+        if before_tag is not None:
+            log = log.where(F.col("tag") < before_tag)
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        cur = self.current()
+    def read(self, before_tag: int | None = None) -> DataFrame:
+        """The newest committed version (tagged below ``before_tag`` if given)."""
+        cur = self.current(before_tag)
         if cur is None:
             raise FileNotFoundError(f"no committed version of {self.root}")
         return self.spark.read.format(cur["format"]).load(cur["path"])
 
-    def _commit(self, path: str, fmt: str) -> int:
+    def _commit(self, path: str, fmt: str, tag: int | None = None) -> int:
         cur = self.current()
         version = 1 if cur is None else cur["version"] + 1
         record = self.spark.createDataFrame(
-            [(version, path, fmt, datetime.now(timezone.utc).isoformat())], _LOG_SCHEMA)
+            [(version, path, fmt, datetime.now(timezone.utc).isoformat(), tag)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_dir)
         return version
 
@@ -71,14 +76,18 @@ class VersionedTable:
         """Adopt existing data at ``path`` as the next version without copying it."""
         return self._commit(path, fmt)
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as a new version and make it current in one step."""
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None, tag: int | None = None) -> int:
+        """Write ``df`` as a new version and make it current in one step.
+
+        ``tag`` labels the version (a streaming micro-batch id), so a
+        replayed micro-batch can read the state its first attempt started from.
+        """
         path = f"{self.root}/v-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self._commit(path, "parquet")
+        return self._commit(path, "parquet", tag)
 
 
 def table_path(root: str, name: str) -> str:
