@@ -24,6 +24,19 @@ def json_timestamp(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
+def explode_present(df: DataFrame, col: Column | str, *aliases: str, keep: list | tuple = ()) -> DataFrame:
+    """``keep`` columns plus one row per element of an array (or entry of a map).
+
+    Like ``explode``, an empty or NULL collection gives no rows.  It is
+    written as ``posexplode_outer`` plus a filter on the position so that
+    Spark does not derive a ``size(...) > 0`` filter from the generator and
+    push it below the payload parse, which would parse every payload twice.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    out = df.select(*keep, F.posexplode_outer(c).alias("_pos", *aliases))
+    return out.where(F.col("_pos").isNotNull()).drop("_pos")
+
+
 def flatten_prices(odds_raw: DataFrame, keep: tuple[str, ...] = ("batch_id", "loaded_at")) -> DataFrame:
     """One row per sportsbook price entry of every raw odds row.
 
@@ -32,28 +45,26 @@ def flatten_prices(odds_raw: DataFrame, keep: tuple[str, ...] = ("batch_id", "lo
     ``explode_outer``).  Only the scalars needed downstream are carried
     between levels, so the payload is dropped after parsing.
     """
+    keep = list(keep)
     e = odds_raw.select(*keep, parse_payload("data", schemas.ODDS_PAYLOAD).alias("e"))
-    m = e.select(*keep,
-                 F.col("e.event_id").alias("odds_event_id"),
-                 F.col("e.event_date").alias("_event_date"),
-                 F.col("e.score.event_status").alias("event_status"),
-                 F.explode("e.markets").alias("m"))
-    p = m.select(*keep, "odds_event_id", "_event_date", "event_status",
-                 json_long("m.market_id").alias("market_id"),
-                 F.col("m.name").alias("market_name"),
-                 F.col("m.market_description").alias("market_description"),
-                 F.explode("m.participants").alias("p"))
-    ln = p.select(*keep, "odds_event_id", "_event_date", "event_status", "market_id", "market_name",
-                  "market_description",
-                  json_long("p.id").alias("participant_id"),
-                  F.col("p.name").alias("participant_name_raw"),
-                  F.col("p.type").alias("participant_type"),
-                  F.explode("p.lines").alias("l"))
-    pr = ln.select(*keep, "odds_event_id", "_event_date", "event_status", "market_id", "market_name",
-                   "market_description", "participant_id", "participant_name_raw", "participant_type",
-                   F.col("l.id").alias("line_id"),
-                   F.col("l.value").alias("line_value"),
-                   F.explode("l.prices").alias("book", "v"))
+    m = explode_present(e, "e.markets", "m", keep=keep + [
+        F.col("e.event_id").alias("odds_event_id"),
+        F.col("e.event_date").alias("_event_date"),
+        F.col("e.score.event_status").alias("event_status")])
+    head = keep + ["odds_event_id", "_event_date", "event_status"]
+    p = explode_present(m, "m.participants", "p", keep=head + [
+        json_long("m.market_id").alias("market_id"),
+        F.col("m.name").alias("market_name"),
+        F.col("m.market_description").alias("market_description")])
+    head += ["market_id", "market_name", "market_description"]
+    ln = explode_present(p, "p.lines", "l", keep=head + [
+        json_long("p.id").alias("participant_id"),
+        F.col("p.name").alias("participant_name_raw"),
+        F.col("p.type").alias("participant_type")])
+    head += ["participant_id", "participant_name_raw", "participant_type"]
+    pr = explode_present(ln, "l.prices", "book", "v", keep=head + [
+        F.col("l.id").alias("line_id"),
+        F.col("l.value").alias("line_value")])
     return pr.select(
         *keep,
         "odds_event_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions import american_to_decimal, implied_probability
-from matchmart.operators.nested import parse_payload
+from matchmart.operators.nested import explode_present, parse_payload
 from matchmart.plans.marts import MONEYLINE_MARKET_ID
 from matchmart import schemas
 
@@ -106,7 +106,7 @@ def odds_snapshot_coverage(odds_raw: DataFrame, price_snapshots: DataFrame) -> D
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    markets = (raw.select("odds_event_id", F.explode("markets.market_id").alias("_m"))
+    markets = (explode_present(raw, "markets.market_id", "_m", keep=["odds_event_id"])
                .select("odds_event_id", F.round("_m", 0).cast("bigint").alias("_m"))
                .groupBy("odds_event_id").agg(F.count_distinct("_m").alias("markets")))
     books = (price_snapshots.where(F.col("odds_event_id").isNotNull())

@@ -9,7 +9,7 @@ from matchmart import schemas
 from matchmart.functions import json_long
 from matchmart.operators.dedup import latest_per_key
 from matchmart.operators.lookup import map_names
-from matchmart.operators.nested import flatten_prices, json_timestamp, parse_payload
+from matchmart.operators.nested import explode_present, flatten_prices, json_timestamp, parse_payload
 
 STG_MATCHES_COLUMNS = ["match_id", "match_at_utc", "match_status", "home_team_id", "home_team_name",
                        "away_team_id", "away_team_name", "home_score", "away_score", "competition",
@@ -73,8 +73,8 @@ def stg_odds_events(odds_raw: DataFrame) -> DataFrame:
     every input task before the shuffle.
     """
     e = odds_raw.select("batch_id", "loaded_at",
-                        parse_payload("data", schemas.ODDS_PAYLOAD).alias("e"))
-    t = e.select(
+                        parse_payload("data", schemas.ODDS_HEADER).alias("e"))
+    t = explode_present(e, "e.teams", "t", keep=[
         F.col("e.event_id").alias("odds_event_id"),
         json_timestamp(F.col("e.event_date")).alias("event_at_utc"),
         F.replace(F.col("e.score.event_status"), F.lit("STATUS_"), F.lit("")).alias("match_status"),
@@ -83,9 +83,7 @@ def stg_odds_events(odds_raw: DataFrame) -> DataFrame:
         F.col("e.score.venue_name").alias("venue_name"),
         F.col("e.schedule.season_type").alias("season_name"),
         json_long("e.sport_id").alias("sport_id"),
-        "batch_id", "loaded_at",
-        F.explode("e.teams").alias("t"),
-    )
+        "batch_id", "loaded_at"])
     home = F.col("t.is_home")
     away = F.col("t.is_away")
     return t.groupBy("odds_event_id").agg(

@@ -69,6 +69,16 @@ EVENT_TEAM = _struct(("team_id", JSON_NUMBER), ("name", S), ("is_home", T.Boolea
 EVENT_SCORE = _struct(("event_status", S), ("score_home", JSON_NUMBER), ("score_away", JSON_NUMBER),
                       ("venue_name", S))
 
+#: Odds event header and teams, without the market tree.
+ODDS_HEADER = _struct(
+    ("event_id", S),
+    ("event_date", S),
+    ("sport_id", JSON_NUMBER),
+    ("score", EVENT_SCORE),
+    ("schedule", _struct(("season_type", S))),
+    ("teams", T.ArrayType(EVENT_TEAM)),
+)
+
 #: Odds event payload: header, teams and the full market tree.
 ODDS_PAYLOAD = _struct(
     ("event_id", S),

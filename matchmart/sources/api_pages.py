@@ -20,10 +20,13 @@ def unwrap_api_pages(api_pages: DataFrame, source: str = "football_api") -> Data
     The list is the one under the key named by the page's feed; a missing,
     null or empty list gives no rows, and only HTTP 200 pages are read.
     Each record is kept as JSON text with its 1-based position on the page.
+    (``posexplode_outer`` plus a position filter keeps Spark from parsing
+    the body a second time for a derived non-empty filter.)
     """
     ok = api_pages.where(F.col("status_code") == 200)
     body = F.from_json("body", _BODY, STRICT)
     records = F.when(F.col("feed") == "matches", body["matches"]).when(F.col("feed") == "teams", body["teams"])
-    rows = ok.select("request_id", "page", "feed", "competition", F.posexplode(records).alias("pos", "record"))
+    rows = (ok.select("request_id", "page", "feed", "competition", F.posexplode_outer(records).alias("pos", "record"))
+            .where(F.col("pos").isNotNull()))
     return rows.select("request_id", "page", (F.col("pos") + 1).cast("bigint").alias("item_no"), "feed",
                        "competition", F.lit(source).alias("source"), "record")

@@ -10,10 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart import schemas
 
 
+#: Tables whose rows carry JSON payloads that are expensive to parse.
+PAYLOAD_TABLES = {"matches_raw", "teams_raw", "odds_raw", "landing_lines", "api_pages"}
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small file with one or two row groups is read by one or two tasks, and
+    parsing its JSON payloads would then use one or two cores.  Large tables
+    already scan in many tasks and are returned unchanged, so this never adds
+    a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan ``<base_dir>/<name>.parquet`` with its declared schema."""
     schema = schemas.RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(os.path.join(base_dir, f"{name}.parquet"))
+    df = spark.read.schema(schema).parquet(os.path.join(base_dir, f"{name}.parquet"))
+    return spread_small_scan(df) if name in PAYLOAD_TABLES else df
 
 
 class RawTables:
