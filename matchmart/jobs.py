@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import betting, bronze, diagnostics, football, history, incremental, marts, odds
+from matchmart.plans import (aliases, betting, bronze, diagnostics, football, history, incremental, marts, models,
+                             odds, ratings)
 from matchmart.plans import refresh
 from matchmart.plans.refresh import materialise
 from matchmart.sources import api_pages, landing, ndjson
@@ -346,3 +347,22 @@ def team_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     incremental.update_team_history(target, earlier)
     incremental.update_team_history(target, teams_raw)
     return target.read()
+
+
+# --- ratings, models and clusters ------------------------------------------------------
+
+def elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.elo_ratings(relations(spark, base_dir).stg_matches)
+
+
+def goal_rate_model(spark: SparkSession, base_dir: str, split: str = "2025-01-01 00:00:00") -> DataFrame:
+    return models.goal_rate_model(relations(spark, base_dir).stg_matches, split)
+
+
+def outcome_classifier(spark: SparkSession, base_dir: str, split: str = "2025-01-01") -> DataFrame:
+    return models.outcome_classifier(relations(spark, base_dir).fct_match_vs_odds, split)
+
+
+def alias_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables(spark, base_dir)
+    return aliases.alias_clusters(raw.matches_raw, raw.teams_raw, raw.odds_raw, raw.map_teams)
