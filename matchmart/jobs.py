@@ -366,3 +366,9 @@ def outcome_classifier(spark: SparkSession, base_dir: str, split: str = "2025-01
 def alias_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = RawTables(spark, base_dir)
     return aliases.alias_clusters(raw.matches_raw, raw.teams_raw, raw.odds_raw, raw.map_teams)
+
+
+def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed files, append them, update the fact, rebuild models and check them."""
+    from matchmart.plans import daily
+    return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))
