@@ -14,7 +14,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 #: Files that only serve as building blocks for other statements.
-HELPERS = {"price_entries", "typed_matches"}
+HELPERS = {"price_entries", "typed_matches", "typed_teams"}
 
 
 def _text(name: str) -> str:
