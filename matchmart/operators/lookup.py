@@ -33,3 +33,29 @@ def map_names(df: DataFrame, col: str, mapping: DataFrame, key_col: str, value_c
         lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.col(col) == F.col("_lk"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_lv"), F.col(col))).drop("_lk", "_lv")
+
+
+def left_join_nonnull_keys(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+                           right_columns: list[str]) -> DataFrame:
+    """Left equi-join where rows with a NULL key skip the shuffle.
+
+    A NULL key never matches, but a shuffled outer join still sends every
+    such row to the one partition that NULL hashes to; with many unlinked
+    rows that partition becomes the straggler.  Those rows are instead
+    passed straight through with NULL right-hand columns.
+    """
+    has_keys = F.lit(True)
+    for k in left_keys:
+        has_keys = has_keys & F.col(k).isNotNull()
+    cond = None
+    for lk, rk in zip(left_keys, right_keys):
+        c = F.col(lk) == F.col(rk)
+        cond = c if cond is None else cond & c
+    right_nonnull = right
+    for rk in right_keys:
+        right_nonnull = right_nonnull.where(F.col(rk).isNotNull())
+    matched = left.where(has_keys).join(right_nonnull, cond, "left").select(*left.columns, *right_columns)
+    types = dict(right.dtypes)
+    passed = left.where(~has_keys).select(*left.columns,
+                                         *[F.lit(None).cast(types[c]).alias(c) for c in right_columns])
+    return matched.unionByName(passed)

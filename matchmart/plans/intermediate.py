@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookup import map_names, small_enough_to_broadcast
+from matchmart.operators.lookup import left_join_nonnull_keys, map_names, small_enough_to_broadcast
 
 INT_MATCHES_WITH_ODDS_EVENT_COLUMNS = ["odds_event_id", "odds_match_status", "home_goals", "away_goals",
                                        "venue_name", "season_name", "odds_event_at_utc"]
@@ -33,7 +33,8 @@ def int_matches_with_odds(matches_normalized: DataFrame, team_mapping: DataFrame
     comparison.  Names are the only join key -- no date or competition -- so a
     pairing that recurs links a match to several events (one row per event);
     unlinked matches keep one row with NULL event columns.  Both sides are
-    large, so this is a shuffle join on the two name columns.
+    large, so this is a shuffle join on the two name columns; matches with a
+    NULL name cannot link and bypass the shuffle.
     """
     small = small_enough_to_broadcast(team_mapping)
     keyed = map_names(matches_normalized, "home_team_norm", team_mapping, "football_api_name",
@@ -47,7 +48,7 @@ def int_matches_with_odds(matches_normalized: DataFrame, team_mapping: DataFrame
         F.col("match_status").alias("odds_match_status"),
         "home_goals", "away_goals", "venue_name", "season_name",
         F.col("event_at_utc").alias("odds_event_at_utc"),
-    ).where(F.col("_ev_home").isNotNull() & F.col("_ev_away").isNotNull())
-    joined = keyed.join(events, (F.col("_home_key") == F.col("_ev_home"))
-                        & (F.col("_away_key") == F.col("_ev_away")), "left")
+    )
+    joined = left_join_nonnull_keys(keyed, events, ["_home_key", "_away_key"], ["_ev_home", "_ev_away"],
+                                    INT_MATCHES_WITH_ODDS_EVENT_COLUMNS)
     return joined.select(*matches_normalized.columns, *INT_MATCHES_WITH_ODDS_EVENT_COLUMNS)

@@ -18,6 +18,7 @@ from matchmart.functions import (
     utc_to_local,
 )
 from matchmart.functions.football import LOCAL_ZONE
+from matchmart.operators.lookup import left_join_nonnull_keys
 
 FCT_MATCHES_COLUMNS = ["match_id", "competition", "match_at_utc", "match_at_pl", "match_date_pl",
                        "match_time_pl", "home_team_name", "away_team_name", "home_score", "away_score",
@@ -176,8 +177,8 @@ def fct_match_vs_odds(match_facts: DataFrame, matches_with_odds: DataFrame, stg_
     """
     links = matches_with_odds.select(F.col("match_id").alias("_mid"), "odds_event_id")
     base = match_facts.join(links, match_facts["match_id"] == F.col("_mid"), "left").drop("_mid")
-    odds = event_closing_odds(stg_odds_events, market_lines)
-    rows = base.join(odds, "odds_event_id", "left")
+    odds = event_closing_odds(stg_odds_events, market_lines).withColumnRenamed("odds_event_id", "_oid")
+    rows = left_join_nonnull_keys(base, odds, ["odds_event_id"], ["_oid"], ["home_odds", "away_odds", "draw_odds"])
     complete = (F.col("home_odds").isNotNull() & F.col("away_odds").isNotNull()
                 & F.col("draw_odds").isNotNull())
     predicted = F.when(complete, market_favourite("home_odds", "away_odds", "draw_odds"))
