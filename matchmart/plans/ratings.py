@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.operators.lookup import BROADCAST_ROW_LIMIT
 from matchmart.session import checkpoint_root
 
 START_RATING = 1500.0
@@ -60,10 +61,11 @@ def elo_ratings(stg_matches: DataFrame, start: float = START_RATING, k: float =
             "rating": pd.array([v[0] for v in state.values()], dtype="Float64"),
             "played": pd.array([v[1] for v in state.values()], dtype="Int64")}),
             "team_id bigint, rating double, played bigint")
-        h = F.broadcast(current.select(F.col("team_id").alias("home"), F.col("rating").alias("rh"),
-                                       F.col("played").alias("nh")))
-        a = F.broadcast(current.select(F.col("team_id").alias("away"), F.col("rating").alias("ra"),
-                                       F.col("played").alias("na")))
+        ship = F.broadcast if len(state) <= BROADCAST_ROW_LIMIT else (lambda df: df)
+        h = ship(current.select(F.col("team_id").alias("home"), F.col("rating").alias("rh"),
+                                F.col("played").alias("nh")))
+        a = ship(current.select(F.col("team_id").alias("away"), F.col("rating").alias("ra"),
+                                F.col("played").alias("na")))
         ready = (matches.join(h, "home", "left").join(a, "away", "left")
                  .where((F.col("home_seq") == F.coalesce("nh", F.lit(0)) + 1)
                         & (F.col("away_seq") == F.coalesce("na", F.lit(0)) + 1)))
