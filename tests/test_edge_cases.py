@@ -15,7 +15,7 @@ from matchmart.operators.incremental import upsert_by_key
 from matchmart.plans import bronze, marts, staging
 from matchmart.plans.relations import Relations
 from matchmart.sources import api_pages, landing
-from tests.fixture import B1, B2, LOADED, Fixture, event, match, odds_rows, participant
+from tests.fixture import B1, B2, LOADED, Fixture, event, match, participant
 
 
 def test_finished_match_without_scores_is_a_draw_and_two_losses(spark):
