@@ -372,3 +372,13 @@ def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files, append them, update the fact, rebuild models and check them."""
     from matchmart.plans import daily
     return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))
+
+
+# --- further reports ---------------------------------------------------------------------
+
+def team_rest_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.team_rest_days(relations(spark, base_dir).stg_matches)
+
+
+def link_kickoff_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.link_kickoff_mismatches(relations(spark, base_dir).int_matches_with_odds)

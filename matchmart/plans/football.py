@@ -142,3 +142,24 @@ def competition_season_summary(stg_matches: DataFrame) -> DataFrame:
         F.when(F.col("_scored") > 0, F.col("goals") / F.col("_scored")).cast("double").alias("avg_goals"),
         F.coalesce(F.col("teams"), F.lit(0)).alias("teams"),
     )
+
+
+def team_rest_days(stg_matches: DataFrame, short_rest_days: float = 4.0) -> DataFrame:
+    """Rest between consecutive finished matches of every team and the points won
+    after short and after longer rests (all competitions together)."""
+    rows = team_results(stg_matches)
+    w = Window.partitionBy("team_id").orderBy("match_at_utc", "match_id", "side")
+    gap_hours = F.timestamp_diff("MINUTE", F.lag("match_at_utc").over(w), F.col("match_at_utc")) / 60.0
+    pts = (F.when(F.col("goals_for") > F.col("goals_against"), 3)
+           .when(F.col("goals_for") == F.col("goals_against"), 1).otherwise(0))
+    seq = rows.select("team_id", (gap_hours / 24.0).alias("rest_days"), pts.alias("points"))
+    short = F.col("rest_days") < short_rest_days
+    longer = F.col("rest_days") >= short_rest_days
+    return seq.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("rest_days").alias("avg_rest_days"),
+        F.min("rest_days").alias("min_rest_days"),
+        F.count_if(short).alias("short_rest_matches"),
+        F.avg(F.when(short, F.col("points").cast("double"))).alias("points_after_short_rest"),
+        F.avg(F.when(longer, F.col("points").cast("double"))).alias("points_after_longer_rest"),
+    )

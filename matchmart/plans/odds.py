@@ -168,3 +168,18 @@ def match_event_link_coverage(stg_matches: DataFrame, matches_with_odds: DataFra
         F.count_if(F.col("links") > 1).alias("linked_many"),
         F.sum(F.when(F.col("links") > 1, F.col("links") - 1).otherwise(0)).cast("bigint").alias("extra_rows"),
     )
+
+
+def link_kickoff_mismatches(matches_with_odds: DataFrame, max_gap_hours: int = 24) -> DataFrame:
+    """Match-event links whose kickoffs are more than ``max_gap_hours`` apart.
+
+    Matches are linked to odds events by team names alone, so a pairing that
+    recurs (a return fixture, a cup meeting) links to events of other dates;
+    these rows are the suspicious links.
+    """
+    linked = matches_with_odds.where(F.col("odds_event_id").isNotNull() & F.col("match_at_utc").isNotNull()
+                                     & F.col("odds_event_at_utc").isNotNull())
+    gap = F.abs(F.timestamp_diff("MINUTE", F.col("match_at_utc"), F.col("odds_event_at_utc"))) / 60.0
+    return linked.select("match_id", "odds_event_id", "competition", "home_team_name", "away_team_name",
+                         "match_at_utc", "odds_event_at_utc", gap.cast("double").alias("gap_hours")) \
+        .where(F.col("gap_hours") > max_gap_hours)
