@@ -119,14 +119,15 @@ def odds_snapshot_coverage(odds_raw: DataFrame, price_snapshots: DataFrame) -> D
 
 
 def price_id_conflicts(price_snapshots: DataFrame) -> DataFrame:
-    """Price ids whose snapshots disagree on what they price, plus the NULL-id row count."""
+    """Price ids whose snapshots disagree on what they price, plus one row (price id
+    NULL) counting the snapshot rows without a price id."""
     ident = ["odds_event_id", "market_id", "participant_id", "line_id", "sportsbook_id"]
     combos = price_snapshots.groupBy("price_id", *ident).agg(F.count(F.lit(1)).alias("_n"))
     per_id = combos.groupBy("price_id").agg(F.count(F.lit(1)).alias("variants"),
                                             F.sum("_n").alias("snapshots"))
     conflicts = per_id.where(F.col("price_id").isNotNull() & (F.col("variants") > 1))
-    nulls = per_id.where(F.col("price_id").isNull()).select(
-        "price_id", F.lit(None).cast("bigint").alias("variants"), "snapshots")
+    nulls = price_snapshots.agg(F.count_if(F.col("price_id").isNull()).alias("snapshots")).select(
+        F.lit(None).cast("string").alias("price_id"), F.lit(None).cast("bigint").alias("variants"), "snapshots")
     return conflicts.select("price_id", "variants", "snapshots").unionByName(nulls)
 
 

@@ -6,4 +6,4 @@ WITH c AS (
 )
 SELECT price_id, variants, snapshots FROM c WHERE variants > 1
 UNION ALL
-SELECT NULL, NULL, count(*) FROM odds_price_snapshots WHERE price_id IS NULL HAVING count(*) > 0
+SELECT NULL, NULL, count(*) FILTER (WHERE price_id IS NULL) FROM odds_price_snapshots
