@@ -35,12 +35,24 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str]
      .partitionBy(*parts).parquet(path))
 
 
+#: Trigger interval for jobs that keep running (``None``: process what has landed, then stop).
+KEEP_RUNNING_EVERY: str | None = None
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-                        name: str | None = None) -> StreamingQuery:
-    """Process every landed file not yet consumed, then stop."""
+                        name: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Process every landed file not yet consumed, then stop.
+
+    With ``every`` (for example ``"1 minute"``, or the module default
+    :data:`KEEP_RUNNING_EVERY`) the query keeps running and picks up new
+    files at that interval; the caller owns the returned query.
+    """
+    every = every or KEEP_RUNNING_EVERY
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if name:
         writer = writer.queryName(name)
+    if every:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
