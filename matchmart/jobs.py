@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.plans import (aliases, betting, bronze, diagnostics, football, history, incremental, marts, models,
-                             odds, ratings)
-from matchmart.plans import refresh
+                             odds, ratings, refresh)
+from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
-from matchmart.sources import api_pages, landing, ndjson
-from matchmart.sources.versioned import VersionedTable
 from matchmart.plans.relations import Relations
 from matchmart.session import new_work_dir
+from matchmart.sources import api_pages, landing, ndjson
 from matchmart.sources.tables import RawTables
+from matchmart.sources.versioned import VersionedTable
 
 
 def relations(spark: SparkSession, base_dir: str) -> Relations:
@@ -370,7 +370,6 @@ def alias_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files, append them, update the fact, rebuild models and check them."""
-    from matchmart.plans import daily
     return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))
 
 
