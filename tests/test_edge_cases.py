@@ -176,3 +176,12 @@ def test_file_with_malformed_line_is_rejected_whole(spark):
     env = landing.parse_envelopes(lines).collect()
     assert [(r.feed, r.line_no, json.loads(r.data)) for r in env] == [("matches", 1, {"id": 1})]
     assert [r.file_name for r in landing.rejected_files(lines).collect()] == ["landing/odds/odds_20240330_060000.json"]
+
+
+def test_seed_lists_read_from_csv(spark, tmp_path):
+    from matchmart.sources.seeds import read_seed_csv
+    # made-up alias rows, one with accents and inner spaces kept as written
+    csv = tmp_path / "map_teams.csv"
+    csv.write_text("football_api_name,odds_api_name\nAlpha FC,Alpha\nRacing Mirpél ,Racing Mirpel\n", encoding="utf-8")
+    rows = [tuple(r) for r in read_seed_csv(spark, str(csv), "map_teams").collect()]
+    assert rows == [("Alpha FC", "Alpha"), ("Racing Mirpél ", "Racing Mirpel")]
