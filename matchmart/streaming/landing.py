@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart import schemas
@@ -23,6 +24,25 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
             .parquet(landing_dir))
 
 
+LOADED_SCHEMA = ("feed string, file_name string, line_no bigint, batch_id string, competition string, "
+                 "sport string, event_date date, loaded_at timestamp_ntz, data string")
+FILE_STATUS_SCHEMA = ("feed string, batch_id string, file_name string, records bigint, malformed_lines bigint, "
+                      "landed_at timestamp_ntz")
+MATCH_STATE_SCHEMA = ("match_id bigint, match_at_utc timestamp_ntz, match_status string, home_team_id bigint, "
+                      "home_team_name string, away_team_id bigint, away_team_name string, home_score bigint, "
+                      "away_score bigint, competition string, batch_id string, loaded_at timestamp_ntz")
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A streaming job's stored output; empty (with ``schema``) if nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows so that replaying the micro-batch replaces them.
 
@@ -85,7 +105,7 @@ def load_landed_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 def loaded_envelopes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The envelopes stored by :func:`load_landed_stream`."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/loaded_envelopes").select(*landing.LOADED_COLUMNS)
+    return read_output(spark, f"{out_dir.rstrip('/')}/loaded_envelopes", LOADED_SCHEMA).select(*landing.LOADED_COLUMNS)
 
 
 def latest_match_state_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str) -> None:
@@ -113,6 +133,14 @@ def latest_match_state_stream(spark: SparkSession, landing_dir: str, state_root:
     run_until_caught_up(landing_stream(spark, landing_dir), checkpoint, handle)
 
 
+def latest_match_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current fixture state kept by :func:`latest_match_state_stream` (empty before any fixture landed)."""
+    state = VersionedTable(spark, state_root)
+    if state.current() is None:
+        return spark.createDataFrame([], MATCH_STATE_SCHEMA)
+    return state.read().select(*STG_MATCHES_COLUMNS)
+
+
 def load_monitor_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> None:
     """Record per landed file its feed, run batch, records and whether it was rejected."""
     out = out_dir.rstrip("/")
@@ -129,7 +157,7 @@ def load_monitor_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
 
 def load_monitor(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running counts per feed and run batch over every file seen so far."""
-    status = spark.read.parquet(f"{out_dir.rstrip('/')}/file_status")
+    status = read_output(spark, f"{out_dir.rstrip('/')}/file_status", FILE_STATUS_SCHEMA)
     per_file = status.groupBy("feed", "batch_id", "file_name").agg(
         F.max("records").alias("records"), F.max("malformed_lines").alias("malformed_lines"),
         F.max("landed_at").alias("landed_at"))

@@ -9,7 +9,7 @@ from matchmart.operators.incremental import upsert_by_key
 from matchmart.operators.nested import flatten_prices
 from matchmart.sources import landing
 from matchmart.sources.versioned import VersionedTable
-from matchmart.streaming.landing import landing_stream, run_until_caught_up, write_epoch
+from matchmart.streaming.landing import landing_stream, read_output, run_until_caught_up, write_epoch
 
 CHANGE_COLUMNS = ["price_id", "file_name", "line_no", "landed_at", "odds_price", "previous_price"]
 
@@ -75,5 +75,10 @@ def price_changes_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     run_until_caught_up(landing_stream(spark, landing_dir), checkpoint, handle)
 
 
+CHANGE_SCHEMA = ("price_id string, file_name string, line_no bigint, landed_at timestamp_ntz, odds_price bigint, "
+                 "previous_price bigint")
+
+
 def emitted_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/price_changes").select(*CHANGE_COLUMNS)
+    """Every change record emitted so far (empty before any odds file landed)."""
+    return read_output(spark, f"{out_dir.rstrip('/')}/price_changes", CHANGE_SCHEMA).select(*CHANGE_COLUMNS)
