@@ -185,3 +185,15 @@ def test_seed_lists_read_from_csv(spark, tmp_path):
     csv.write_text("football_api_name,odds_api_name\nAlpha FC,Alpha\nRacing Mirpél ,Racing Mirpel\n", encoding="utf-8")
     rows = [tuple(r) for r in read_seed_csv(spark, str(csv), "map_teams").collect()]
     assert rows == [("Alpha FC", "Alpha"), ("Racing Mirpél ", "Racing Mirpel")]
+
+
+def test_team_listed_twice_repeats_in_dimension_and_fails_uniqueness(spark):
+    from matchmart.operators.quality import unique_failures
+    # made-up club listed in two competitions with different short names
+    rows = [(B1, "PL", LOADED[B1], json.dumps({"id": 9, "name": "Omega FC", "shortName": "Omega", "tla": "OME",
+                                                 "area": {"name": "Nowhere"}})),
+            (B1, "CL", LOADED[B1], json.dumps({"id": 9, "name": "Omega FC", "shortName": "Omega Club", "tla": "OME",
+                                                 "area": {"name": "Nowhere"}}))]
+    dim = marts.dim_team(staging.stg_teams(Fixture(spark, teams=rows).teams_raw))
+    assert dim.count() == 2
+    assert [(r.team_id, r["count"]) for r in unique_failures(dim, "team_id").collect()] == [(9, 2)]
