@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import schemas
+from matchmart.functions import load_time
 from matchmart.jobs import relations
 from matchmart.operators import quality
 from matchmart.operators.nested import explode_present, parse_payload
@@ -59,7 +60,7 @@ def load_seed(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelopes of the landed files stamped with the current UTC time as their load time."""
     env = landing.parse_envelopes(RawTables(spark, base_dir).landing_lines)
-    return env.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+    return env.withColumn("loaded_at", load_time())
 
 
 def extract_fields(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from matchmart.functions.football import (
     implied_probability,
     json_long,
     local_date,
+    load_time,
     local_hhmm,
     market_favourite,
     match_points,
     match_result,
+    ntz_literal,
     points_result,
     season_start_year,
     surrogate_key,

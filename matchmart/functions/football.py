@@ -87,3 +87,19 @@ def season_start_year(ts: Column | str) -> Column:
     """Season of a kickoff: its year from July on, otherwise the year before."""
     t = _col(ts)
     return (F.year(t) - F.when(F.month(t) >= 7, F.lit(0)).otherwise(F.lit(1))).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal without time zone from a ``datetime`` or ISO text.
+
+    Going through text keeps the value exact whatever the session's or the
+    Python process's time zone is.
+    """
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
+def load_time() -> Column:
+    """The current time as a UTC wall-clock timestamp, in a session of any time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))

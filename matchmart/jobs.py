@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchmart.plans import (aliases, betting, bronze, diagnostics, football, history, incremental, marts, models,
                              odds, ratings, refresh)
+from matchmart.functions import ntz_literal
 from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
 from matchmart.plans.relations import Relations
@@ -343,7 +344,7 @@ def team_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     teams_raw = RawTables(spark, base_dir).teams_raw
     target = VersionedTable(spark, new_work_dir(spark, "team_history"))
     last = bronze.newest(teams_raw, "loaded_at")
-    earlier = teams_raw.where(F.col("loaded_at") < F.lit(last)) if last is not None else teams_raw
+    earlier = teams_raw.where(F.col("loaded_at") < ntz_literal(last)) if last is not None else teams_raw
     incremental.update_team_history(target, earlier)
     incremental.update_team_history(target, teams_raw)
     return target.read()

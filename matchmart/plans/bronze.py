@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchmart.functions import ntz_literal
 from matchmart.operators.nested import parse_payload
 
 FEEDS = ("matches", "teams", "odds")
@@ -103,7 +104,8 @@ def rows_since(source: DataFrame, watermark, col: str = "loaded_at", inclusive:
     """
     if watermark is None:
         return source.where(F.lit(False))
-    bound = F.lit(watermark).cast(source.schema[col].dataType)
+    bound = ntz_literal(watermark) if isinstance(source.schema[col].dataType, T.TimestampNTZType) \
+        else F.lit(watermark).cast(source.schema[col].dataType)
     return source.where(F.col(col) >= bound if inclusive else F.col(col) > bound)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions import ntz_literal
 from matchmart.operators.incremental import upsert_by_key
 from matchmart.plans import intermediate, marts, staging
 from matchmart.plans.bronze import newest, rows_since
@@ -59,6 +60,5 @@ def update_team_history(target: VersionedTable, teams_raw: DataFrame) -> int:
     current = target.read()
     watermark = newest(current, "valid_from")
     snaps = team_snapshots(teams_raw)
-    new = snaps.where(F.col("loaded_at") > F.lit(watermark).cast("timestamp_ntz")) if watermark is not None \
-        else snaps
+    new = snaps.where(F.col("loaded_at") > ntz_literal(watermark)) if watermark is not None else snaps
     return target.publish(merge_team_history(current, new))

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions import ntz_literal
 from matchmart.operators.lookup import maybe_broadcast
 
 #: L2 penalty on team strengths in the goal model (times the sum of squares).
@@ -34,7 +35,7 @@ def goal_model_training(stg_matches: DataFrame, split) -> DataFrame:
     return stg_matches.where((F.col("match_status") == "FINISHED") & F.col("home_score").isNotNull()
                              & F.col("away_score").isNotNull() & F.col("home_team_id").isNotNull()
                              & F.col("away_team_id").isNotNull()
-                             & (F.col("match_at_utc") < F.lit(split).cast("timestamp_ntz")))
+                             & (F.col("match_at_utc") < ntz_literal(split)))
 
 
 def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) -> tuple[float, float, DataFrame]:
@@ -133,7 +134,7 @@ def goal_rate_model(stg_matches: DataFrame, split: datetime | str = "2025-01-01
     """Expected home and away goals for every match from ``split`` on, played or not."""
     mu, h, strengths = fit_goal_rates(goal_model_training(stg_matches, split))
     s = maybe_broadcast(strengths)
-    later = stg_matches.where((F.col("match_at_utc") >= F.lit(split).cast("timestamp_ntz"))
+    later = stg_matches.where((F.col("match_at_utc") >= ntz_literal(split))
                               & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
     rows = (later.join(s.select(F.col("team_id").alias("home_team_id"), F.col("att").alias("att_h"),
                                 F.col("def").alias("def_h")), "home_team_id", "left")
