@@ -47,21 +47,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to storage every executor can reach.  A
-    local-mode session without the setting gets a private folder under the
-    system temporary directory, which is only acceptable because all tasks
-    then run on this machine.
+    local-mode session without the setting (and without a checkpoint folder
+    set on its context) gets a private folder under the system temporary
+    directory, which is only acceptable because all tasks then run on this
+    machine.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="matchmart-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    root = tempfile.mkdtemp(prefix="matchmart-checkpoints-")
+    sc.setCheckpointDir(root)
     return root
 
 
