@@ -92,13 +92,16 @@ def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) ->
                     entries.append(F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"),
                                             (-w * si * sj).alias("v")))
         loglik = (F.col("yh") * F.col("eh") - F.col("wh") + F.col("ya") * F.col("ea") - F.col("wa"))
+        entries.append(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), loglik.alias("v")))
         exploded = rows.select(F.inline(F.array(*entries)))
         sums = exploded.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
-        ll = rows.agg(F.sum(loglik)).first()[0] or 0.0
+        ll = 0.0
         grad = np.zeros(size)
         hess = np.zeros((size, size))
         for r in sums:
-            if r.j == -1:
+            if r.i == -1:
+                ll += r.v
+            elif r.j == -1:
                 grad[r.i] += r.v
             else:
                 hess[r.i, r.j] += r.v
