@@ -2,77 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from matchmart.operators.incremental import upsert_by_key
 from matchmart.operators.nested import flatten_prices
-from matchmart.sources import landing
-from matchmart.sources.versioned import VersionedTable
-from matchmart.streaming.landing import landing_stream, read_output, run_until_caught_up, write_epoch
+from matchmart.streaming import landing as landing_streams
+from matchmart.streaming.landing import LOADED_SCHEMA, load_landed_stream, read_output
 
 CHANGE_COLUMNS = ["price_id", "file_name", "line_no", "landed_at", "odds_price", "previous_price"]
 
 
-def landed_prices(batch: DataFrame) -> DataFrame:
-    """Price entries of the odds envelopes of accepted files, with their file position."""
-    env = landing.parse_envelopes(batch).where(F.col("feed") == "odds")
-    prices = flatten_prices(env.select("file_name", "line_no", "loaded_at", "data"),
-                            keep=("file_name", "line_no", "loaded_at"))
-    return prices.where(F.col("price_id").isNotNull()).select(
-        "price_id", "file_name", "line_no", F.col("loaded_at").alias("landed_at"), "odds_price")
+#: Per-price state of the change stream: whether the price was seen, its last
+#: value and the position (landing time in microseconds, file, line) of its
+#: last applied appearance.
+STATE_SCHEMA = ("seen boolean, last_price bigint, last_at_us bigint, last_file string, last_line bigint")
 
 
-def price_changes(rows: DataFrame, last_seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Change records of ``rows`` given each price's last value before them.
+def _advance_price(key, batches, state):
+    """Apply one price's new appearances in landing order and emit its change records.
 
-    Returns ``(changes, new_last_seen)``.  A row is a change when its price
-    was never seen or differs from the previous appearance (NULL a value);
-    appearances are ordered by landing time, file and line.
+    Appearances at or before the last applied position are skipped, so input
+    replayed after a failure is not applied twice.
     """
-    order = [F.col("landed_at"), F.col("file_name"), F.col("line_no")]
-    w = Window.partitionBy("price_id").orderBy(*order)
-    seq = rows.select("*", F.lag("odds_price").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
-    if last_seen is not None:
-        prior = last_seen.select("price_id", F.col("last_price").alias("_state"), F.lit(True).alias("_seen"))
-        seq = seq.join(prior, "price_id", "left")
+    (price_id,) = key
+    if state.exists:
+        seen, last_price, last_at, last_file, last_line = state.get
+        last_price = None if last_price is None or pd.isna(last_price) else int(last_price)
     else:
-        seq = seq.withColumn("_state", F.lit(None).cast("bigint")).withColumn("_seen", F.lit(None).cast("boolean"))
-    first = F.col("_n") == 1
-    previous = F.when(first, F.col("_state")).otherwise(F.col("_prev"))
-    emit = F.when(first, F.col("_seen").isNull() | ~F.col("odds_price").eqNullSafe(F.col("_state"))) \
-        .otherwise(~F.col("odds_price").eqNullSafe(F.col("_prev")))
-    changes = seq.where(emit).select("price_id", "file_name", "line_no", "landed_at", "odds_price",
-                                     previous.cast("bigint").alias("previous_price"))
-    newest = rows.groupBy("price_id").agg(
-        F.max_by("odds_price", F.struct(*order)).alias("last_price"))
-    new_state = newest if last_seen is None else upsert_by_key(last_seen.select("price_id", "last_price"),
-                                                               newest, ["price_id"])
-    return changes, new_state
+        seen, last_price, last_at, last_file, last_line = False, None, None, None, None
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at_us", "file_name", "line_no"])
+    out = []
+    for at, landed_at, file_name, line_no, price in rows[
+            ["landed_at_us", "landed_at", "file_name", "line_no", "odds_price"]].itertuples(index=False, name=None):
+        if seen and (at, file_name, line_no) <= (last_at, last_file, last_line):
+            continue
+        price = None if pd.isna(price) else int(price)
+        if not seen or price != last_price:
+            out.append((price_id, file_name, int(line_no), landed_at, price, last_price if seen else None))
+        seen, last_price, last_at, last_file, last_line = True, price, int(at), file_name, int(line_no)
+    state.update((seen, last_price, last_at, last_file, last_line))
+    yield pd.DataFrame({
+        "price_id": pd.Series([o[0] for o in out], dtype=object),
+        "file_name": pd.Series([o[1] for o in out], dtype=object),
+        "line_no": pd.array([o[2] for o in out], dtype="Int64"),
+        "landed_at": pd.to_datetime(pd.Series([o[3] for o in out], dtype=object)),
+        "odds_price": pd.array([o[4] for o in out], dtype="Int64"),
+        "previous_price": pd.array([o[5] for o in out], dtype="Int64"),
+    })
 
 
 def price_changes_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> None:
     """Emit price change records for every newly landed odds file.
 
-    Per-price state (the last landed value) is a table versioned by
-    micro-batch: a micro-batch reads the state left by the micro-batches
-    before it, so a replay after a failure computes the same records.
+    Two chained streams: the landed-file loader validates files and stores
+    the accepted envelopes; a second stream flattens their prices and keeps,
+    per price, its last value in Spark's state store
+    (``applyInPandasWithState``), so each micro-batch touches only the prices
+    it contains.  Change records go to a file sink, which commits each
+    micro-batch exactly once.
     """
     out = out_dir.rstrip("/")
-    state = VersionedTable(spark, f"{out}/last_prices")
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = landed_prices(batch).persist()
-        if not rows.take(1):
-            rows.unpersist()
-            return
-        prior = state.read(before_tag=epoch_id) if state.current(before_tag=epoch_id) else None
-        changes, new_state = price_changes(rows, prior)
-        write_epoch(changes, f"{out}/price_changes", epoch_id)
-        state.publish(new_state, tag=epoch_id)
-        rows.unpersist()
-
-    run_until_caught_up(landing_stream(spark, landing_dir), checkpoint, handle)
+    cp = checkpoint.rstrip("/")
+    load_landed_stream(spark, landing_dir, f"{out}/loaded", f"{cp}/load")
+    envelopes = (spark.readStream.schema(LOADED_SCHEMA + ", load_epoch bigint")
+                 .parquet(f"{out}/loaded/loaded_envelopes").where(F.col("feed") == "odds"))
+    prices = flatten_prices(envelopes.select("file_name", "line_no", "loaded_at", "data"),
+                            keep=("file_name", "line_no", "loaded_at"))
+    rows = prices.where(F.col("price_id").isNotNull()).select(
+        "price_id", "file_name", "line_no", F.col("loaded_at").alias("landed_at"),
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                         F.col("loaded_at")).alias("landed_at_us"),
+        "odds_price")
+    changes = rows.groupBy("price_id").applyInPandasWithState(
+        _advance_price, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (changes.writeStream.format("parquet").option("path", f"{out}/price_changes")
+              .option("checkpointLocation", f"{cp}/changes").outputMode("append"))
+    if landing_streams.KEEP_RUNNING_EVERY:
+        writer.trigger(processingTime=landing_streams.KEEP_RUNNING_EVERY).start()
+        return
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 CHANGE_SCHEMA = ("price_id string, file_name string, line_no bigint, landed_at timestamp_ntz, odds_price bigint, "
