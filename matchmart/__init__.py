@@ -9,3 +9,12 @@ DataFrame, so Spark plans and executes the whole composition.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (the vectorised scorer, the per-price
+# stream state) are shipped with their code, so executors need not have this
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

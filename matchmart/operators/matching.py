@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
-
-from matchmart.functions import similarity
 from matchmart.functions.similarity import SCORERS, best_of
 
-# Ship the scoring code with the UDF itself, so Python workers need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(similarity)
-
 #: Candidates per chunk: bounds the array shipped with each name row.
 CHUNK_SIZE = 2_000
 #: Candidate lists up to this many names are broadcast to the scoring tasks.

@@ -51,7 +51,8 @@ def elo_ratings(stg_matches: DataFrame, start: float = START_RATING, k: float =
     """
     spark = stg_matches.sparkSession
     checkpoint_root(spark)
-    matches = elo_matches(stg_matches).checkpoint().persist()
+    # each round is a narrow pass over the matches: one partition per core is enough
+    matches = elo_matches(stg_matches).repartition(spark.sparkContext.defaultParallelism).checkpoint().persist()
     total = matches.count()
     state: dict[int, list] = {}
     processed = 0
