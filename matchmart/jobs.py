@@ -9,6 +9,8 @@ what they stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from matchmart.sources.tables import RawTables
 from matchmart.sources.versioned import VersionedTable
 
 
+log = logging.getLogger("matchmart")
+
+
 def relations(spark: SparkSession, base_dir: str) -> Relations:
     return Relations(RawTables(spark, base_dir))
 
@@ -138,7 +143,11 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
               "int_matches_normalized", "int_matches_with_odds", "fct_matches", "fct_team_match_stats",
               "fct_team_form", "fct_match_vs_odds", "dim_team"}
     built = refresh.refresh_models(raw, f"{work}/models", only=needed)
-    return refresh.materialise(refresh.checks_over(raw, built), f"{work}/quality_report")
+    report = refresh.materialise(refresh.checks_over(raw, built), f"{work}/quality_report")
+    failed = report.where(~F.col("passed")).count()
+    if failed:
+        log.warning("%d of the declared data checks failed; see %s/quality_report", failed, work)
+    return report
 
 
 # --- football statistics --------------------------------------------------------
