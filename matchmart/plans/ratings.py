@@ -41,13 +41,45 @@ def elo_matches(stg_matches: DataFrame) -> DataFrame:
         "match_id", "home", "away", "s", "home_seq", "away_seq")
 
 
+def _state_columns(spark, matches: DataFrame, state: dict, start: float):
+    """Pre-match ratings and match counts of both teams as columns over ``matches``.
+
+    Up to :data:`BROADCAST_ROW_LIMIT` teams the state travels inside the plan
+    as one constant map (folded from two array literals); above that it is
+    joined as a table.
+    """
+    if not state:
+        zero = F.lit(0).cast("bigint")
+        return F.lit(start), F.lit(start), zero, zero, matches
+    teams = list(state)
+    if len(teams) <= BROADCAST_ROW_LIMIT:
+        keys = F.lit(teams).cast("array<bigint>")
+        rating = F.map_from_arrays(keys, F.lit([state[t][0] for t in teams]).cast("array<double>"))
+        played = F.map_from_arrays(keys, F.lit([state[t][1] for t in teams]).cast("array<bigint>"))
+        return (F.coalesce(rating[F.col("home")], F.lit(start)), F.coalesce(rating[F.col("away")], F.lit(start)),
+                F.coalesce(played[F.col("home")], F.lit(0).cast("bigint")),
+                F.coalesce(played[F.col("away")], F.lit(0).cast("bigint")), matches)
+    current = spark.createDataFrame(pd.DataFrame({
+        "team_id": pd.array(teams, dtype="Int64"),
+        "rating": pd.array([state[t][0] for t in teams], dtype="Float64"),
+        "played": pd.array([state[t][1] for t in teams], dtype="Int64")}),
+        "team_id bigint, rating double, played bigint")
+    pool = (matches.join(current.select(F.col("team_id").alias("home"), F.col("rating").alias("_rh"),
+                                        F.col("played").alias("_nh")), "home", "left")
+            .join(current.select(F.col("team_id").alias("away"), F.col("rating").alias("_ra"),
+                                 F.col("played").alias("_na")), "away", "left"))
+    return (F.coalesce("_rh", F.lit(start)), F.coalesce("_ra", F.lit(start)), F.coalesce("_nh", F.lit(0)),
+            F.coalesce("_na", F.lit(0)), pool)
+
+
 def elo_ratings(stg_matches: DataFrame, start: float = START_RATING, k: float = K_FACTOR) -> DataFrame:
     """``team_id, rating, matches, peak_rating`` after replaying every finished match.
 
     The matches stay cached on the executors.  The model state -- one
     rating, match count and peak per team, so its size is the number of
-    teams, not of matches -- is shipped to each round as a broadcast lookup,
-    and each round returns at most one rating per team.
+    teams, not of matches -- is shipped to each round as a constant lookup
+    map (or joined as a table when there are very many teams), and each
+    round returns at most one rating per team.
     """
     spark = stg_matches.sparkSession
     checkpoint_root(spark)
@@ -57,21 +89,8 @@ def elo_ratings(stg_matches: DataFrame, start: float = START_RATING, k: float =
     state: dict[int, list] = {}
     processed = 0
     while processed < total:
-        current = spark.createDataFrame(pd.DataFrame({
-            "team_id": pd.array(list(state.keys()), dtype="Int64"),
-            "rating": pd.array([v[0] for v in state.values()], dtype="Float64"),
-            "played": pd.array([v[1] for v in state.values()], dtype="Int64")}),
-            "team_id bigint, rating double, played bigint")
-        ship = F.broadcast if len(state) <= BROADCAST_ROW_LIMIT else (lambda df: df)
-        h = ship(current.select(F.col("team_id").alias("home"), F.col("rating").alias("rh"),
-                                F.col("played").alias("nh")))
-        a = ship(current.select(F.col("team_id").alias("away"), F.col("rating").alias("ra"),
-                                F.col("played").alias("na")))
-        ready = (matches.join(h, "home", "left").join(a, "away", "left")
-                 .where((F.col("home_seq") == F.coalesce("nh", F.lit(0)) + 1)
-                        & (F.col("away_seq") == F.coalesce("na", F.lit(0)) + 1)))
-        rh = F.coalesce("rh", F.lit(start))
-        ra = F.coalesce("ra", F.lit(start))
+        rh, ra, nh, na, pool = _state_columns(spark, matches, state, start)
+        ready = pool.where((F.col("home_seq") == nh + 1) & (F.col("away_seq") == na + 1))
         expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh) / F.lit(400.0)))
         delta = F.lit(k) * (F.col("s") - expected)
         moves = ready.select("home", "away", (rh + delta).alias("new_home"), (ra - delta).alias("new_away")).toPandas()
