@@ -391,3 +391,7 @@ def team_rest_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_kickoff_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     return odds.link_kickoff_mismatches(relations(spark, base_dir).int_matches_with_odds)
+
+
+def closing_line_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return odds.closing_line_value(relations(spark, base_dir).odds_price_snapshots)

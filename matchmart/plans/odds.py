@@ -184,3 +184,28 @@ def link_kickoff_mismatches(matches_with_odds: DataFrame, max_gap_hours: int = 2
     return linked.select("match_id", "odds_event_id", "competition", "home_team_name", "away_team_name",
                          "match_at_utc", "odds_event_at_utc", gap.cast("double").alias("gap_hours")) \
         .where(F.col("gap_hours") > max_gap_hours)
+
+
+def closing_line_value(price_snapshots: DataFrame) -> DataFrame:
+    """How each sportsbook's moneyline price moved from its first quote to its last closed quote.
+
+    Per event, participant and sportsbook: the opening price (earliest
+    snapshot), the closing price (latest snapshot with the price closed; NULL
+    if it never closed), their implied probabilities and the shift between
+    them.  Snapshots tied on load time go to the later batch, then the higher
+    price.
+    """
+    rows = price_snapshots.where((F.col("market_id") == MONEYLINE_MARKET_ID) & F.col("odds_price").isNotNull())
+    order = F.struct("loaded_at", "batch_id", "odds_price")
+    closed = F.when(F.col("odds_closed_at").isNotNull(), F.col("odds_price"))
+    closed_order = F.when(F.col("odds_closed_at").isNotNull(), order)
+    out = rows.groupBy("odds_event_id", "participant_name_raw", "sportsbook_id").agg(
+        F.min_by("odds_price", order).alias("opening_price"),
+        F.max_by(closed, closed_order).alias("closing_price"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    opening_p = implied_probability("opening_price")
+    closing_p = implied_probability("closing_price")
+    return out.select("odds_event_id", "participant_name_raw", "sportsbook_id", "opening_price", "closing_price",
+                      opening_p.alias("opening_prob"), closing_p.alias("closing_prob"),
+                      (closing_p - opening_p).alias("prob_shift"), "snapshots")
