@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from matchmart.session import new_work_dir
@@ -16,3 +20,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+T = TypeVar("T")
+
+
+def worker_copy(memory: Broadcast[dict], make: Callable[[], T]) -> T:
+    """The object that ``make`` returns, made once in each Python worker.
+
+    ``memory`` is a broadcast empty dict.  A worker keeps its own copy of it
+    between tasks, so what one task has loaded or looked up serves the next.
+    """
+    if "it" not in memory.value:
+        memory.value["it"] = make()
+    return memory.value["it"]
