@@ -92,6 +92,14 @@ def _all_blocks(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
 
 
+def _alike(one: np.ndarray, other: np.ndarray, threshold_percent: int) -> bool:
+    """Whether two sorted shingle sets reach the threshold."""
+    if not len(one) or not len(other):
+        return False
+    both = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
+    return 100 * both >= threshold_percent * (len(one) + len(other) - both)
+
+
 def _links(sets: DataFrame, pairs: DataFrame, threshold_percent: int) -> DataFrame:
     """The ``pairs`` (``src``, ``dst``) whose full shingle sets are alike enough.
 
@@ -107,20 +115,15 @@ def _links(sets: DataFrame, pairs: DataFrame, threshold_percent: int) -> DataFra
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         found = {i: np.frombuffer(s, np.uint64) for i, s in zip(group["id"], group["shingles"])}
         centre = found.pop(key[0], np.empty(0, np.uint64))
-        linked = []
-        for i, other in found.items():
-            at = np.minimum(np.searchsorted(centre, other), len(centre) - 1)
-            both = int((centre[at] == other).sum()) if len(centre) else 0
-            if both and 100 * both >= threshold_percent * (len(centre) + len(other) - both):
-                linked.append(i)
+        linked = [i for i, other in found.items() if _alike(centre, other, threshold_percent)]
         return pd.DataFrame({"src": pd.Series(linked, dtype="int64"), "dst": key[0]})
 
     return (members.join(sets, "id").groupBy("dst", "block")
             .applyInPandas(compare, "src long, dst long"))
 
 
-def _rest(regions: DataFrame, placed: DataFrame, threshold_percent: int) -> DataFrame:
-    """Pairs of documents that share prefixes but are not connected yet.
+def _rest(regions: DataFrame, sets: DataFrame, placed: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links between documents that share prefixes but are not connected yet.
 
     In a region, the documents outside its central document's component are
     compared with all others.  A pair counts in the first order it shares only.
@@ -129,37 +132,36 @@ def _rest(regions: DataFrame, placed: DataFrame, threshold_percent: int) -> Data
     centres = (known.where(F.col("id") == F.col("centre"))
                .select("region", F.col("component").alias("main")).distinct())
     known = known.join(centres, "region").withColumn("outside", (F.col("component") != F.col("main")).cast("long"))
+    # a pair shares several orders, so documents with fewer open regions have no partner left
+    open_ = known.groupBy("region").agg(F.max("outside").alias("open")).where(F.col("open") == 1).select("region")
+    known = known.join(open_, "region")
+    known = stored(known.join(known.groupBy("id").count().where(F.col("count") >= SHARED_TREES).select("id"), "id"), "open")
     counts = (known.groupBy("region").agg(F.ceil(F.sum("outside") / BLOCK).alias("row_blocks"),
-                                          F.ceil(F.count(F.lit(1)) / BLOCK).alias("col_blocks"))
-              .where(F.col("row_blocks") > 0))
-    known = known.join(counts, "region")
-    columns = ["id", "component", "n_shingles", "outside", "prefixes"]
-    rows = (known.where(F.col("outside") == 1)
-            .withColumn("row", _spread("id", F.col("row_blocks")))
-            .select("region", "tree", "row", _all_blocks(F.col("col_blocks")).alias("col"), F.lit(True).alias("left"),
-                    *columns))
+                                          F.ceil(F.count(F.lit(1)) / BLOCK).alias("col_blocks"),
+                                          F.count(F.lit(1)).alias("size"))
+              .where((F.col("row_blocks") > 0) & (F.col("size") > 1)).drop("size"))
+    known = known.join(counts, "region").join(sets, "id")
+    columns = ["tree", "id", "component", "outside", "prefixes", "shingles"]
+    rows = (known.where(F.col("outside") == 1).withColumn("row", _spread("id", F.col("row_blocks")))
+            .select("region", "row", _all_blocks(F.col("col_blocks")).alias("col"), F.lit(1).alias("left"), *columns))
     cols = (known.withColumn("col", _spread("id", F.col("col_blocks")))
-            .select("region", "tree", _all_blocks(F.col("row_blocks")).alias("row"), "col", F.lit(False).alias("left"),
-                    *columns))
-
-    def pair_up(group: pd.DataFrame) -> pd.DataFrame:
-        left, right = group[group["left"]], group[~group["left"]]
-        found = []
-        if len(left) and len(right):
-            here = int(group["tree"].iloc[0])
-            ids, others = left["id"].to_numpy(), right["id"].to_numpy()
-            component, size = right["component"].to_numpy(), right["n_shingles"].to_numpy()
-            inner = right["outside"].to_numpy() == 0
-            prefixes = np.stack(right["prefixes"].to_list())
-            for i, c, n, own in zip(ids, left["component"], left["n_shingles"], left["prefixes"]):
-                same = prefixes == own
-                fits = ((component != c) & (inner | (others > i)) & (same.sum(axis=1) >= SHARED_TREES)
-                        & (same.argmax(axis=1) == here)
-                        & (100 * np.minimum(size, n) >= threshold_percent * np.maximum(size, n)))
-                found += [(i, o) for o in others[fits]]
-        return pd.DataFrame(found, columns=["src", "dst"]).astype("int64")
-
-    return rows.unionByName(cols).groupBy("region", "row", "col").applyInPandas(pair_up, "src long, dst long")
+            .select("region", _all_blocks(F.col("row_blocks")).alias("row"), "col", F.lit(0).alias("left"), *columns))
+
+    def compare(group: pa.Table) -> pa.Table:
+        left = group["left"].to_numpy() == 1
+        ids, component, inner = group["id"].to_numpy(), group["component"].to_numpy(), group["outside"].to_numpy() == 0
+        prefixes = group["prefixes"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        sizes, tree, found = np.array([len(s) for s in sets]), group["tree"][0].as_py(), []
+        for i in np.flatnonzero(left):
+            fits = np.flatnonzero(~left & (component != component[i]) & (inner | (ids > ids[i]))
+                                  & (100 * np.minimum(sizes, sizes[i]) >= threshold_percent * np.maximum(sizes, sizes[i])))
+            same = prefixes[fits] == prefixes[i]
+            fits = fits[(same.sum(axis=1) >= SHARED_TREES) & (same.argmax(axis=1) == tree)]
+            found += [(ids[i], ids[j]) for j in fits if _alike(sets[i], sets[j], threshold_percent)]
+        return pa.table({"src": pa.array([x for x, _ in found], pa.int64()), "dst": pa.array([y for _, y in found], pa.int64())})
+
+    return rows.unionByName(cols).groupBy("region", "row", "col").applyInArrow(compare, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_percent: int = 80) -> DataFrame:
@@ -197,9 +199,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_percent:
     sets = stored(_shingle_sets(docs, met.groupBy("id", "region").count().groupBy("id").count()
                                 .where(F.col("count") >= SHARED_TREES).select("id"), shingle_words), "shingles")
     links = stored(_links(sets, nearest, threshold_percent), "links")
-    regions = met.join(classes.select("id", "n_shingles", "prefixes"), "id")
-    rest = stored(_rest(regions, component_roots(links), threshold_percent), "pairs")
-    links = links.unionByName(_links(sets, rest, threshold_percent))
+    regions = met.join(classes.select("id", "prefixes"), "id")
+    links = links.unionByName(stored(_rest(regions, sets, component_roots(links), threshold_percent), "late-links"))
     roots = component_roots(links)
 
     places = classes.join(roots, "id", "left").select(*identity, F.coalesce("root", "id").alias("root"))
