@@ -74,7 +74,7 @@ def local_date(local_ts: Column | str) -> Column:
 
 def local_hhmm(local_ts: Column | str) -> Column:
     """24-hour ``HH:MM`` text of a timestamp."""
-    return F.date_format(_col(local_ts), "HH:mm")
+    return F.substring(_col(local_ts).cast("string"), 12, 5)
 
 
 def surrogate_key(*cols: Column | str) -> Column:

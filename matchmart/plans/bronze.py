@@ -73,7 +73,7 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     Grouping on the fingerprint instead of the row shuffles 32 bytes per
     distinct row instead of the whole JSON payload.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])), 256)
 
 
 def replayed_batches(matches_raw: DataFrame, teams_raw: DataFrame, odds_raw: DataFrame) -> DataFrame:

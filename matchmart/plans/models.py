@@ -125,6 +125,8 @@ def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) ->
         theta, ll, grad, hess = candidate, new_ll, new_grad, new_hess
         if moved < TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
     keyed.unpersist()
     pairs.unpersist()
     strengths = spark.createDataFrame(
@@ -237,6 +239,8 @@ def fit_outcome_classifier(training: DataFrame, l2: float = CLASSIFIER_L2) -> np
         theta, loss, grad, hess = candidate, new_loss, new_grad, new_hess
         if moved < TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
     return theta
 
 

@@ -164,10 +164,10 @@ def match_event_link_coverage(stg_matches: DataFrame, matches_with_odds: DataFra
         "match_id", "competition", F.coalesce("links", F.lit(0)).alias("links"))
     return m.groupBy("competition").agg(
         F.count_distinct("match_id").alias("matches"),
-        F.count_if(F.col("links") == 0).alias("unlinked"),
-        F.count_if(F.col("links") == 1).alias("linked_once"),
-        F.count_if(F.col("links") > 1).alias("linked_many"),
-        F.sum(F.when(F.col("links") > 1, F.col("links") - 1).otherwise(0)).cast("bigint").alias("extra_rows"),
+        F.count_if(F.col("match_id").isNotNull() & (F.col("links") == 0)).alias("unlinked"),
+        F.count_if(F.col("match_id").isNotNull() & (F.col("links") == 1)).alias("linked_once"),
+        F.count_if(F.col("match_id").isNotNull() & (F.col("links") > 1)).alias("linked_many"),
+        F.sum(F.when(F.col("match_id").isNotNull() & (F.col("links") > 1), F.col("links") - 1).otherwise(0)).cast("bigint").alias("extra_rows"),
     )
 
 

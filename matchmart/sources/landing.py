@@ -7,7 +7,7 @@ with the file name attached gives for a folder of NDJSON files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +49,24 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line").rlike(r"^\s*$"))
 
 
+def is_json_object(line: str) -> Column:
+    """Whether a line is exactly one JSON object.
+
+    Parsers stop after the first value, so the line must also hold as the only
+    element of an array and as the value of a field.
+    """
+    text = F.col(line)
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    nested = F.try_parse_json(F.concat(F.lit('{"l":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & nested & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def file_status(lines: DataFrame) -> DataFrame:
     """Per landed file: records (non-blank lines) and malformed lines (not a JSON object)."""
     blank = F.col("line").rlike(r"^\s*$")
     return lines.groupBy("file_name").agg(
         F.count_if(~blank).alias("records"),
-        F.count_if(~blank & F.json_object_keys("line").isNull()).alias("malformed_lines"),
+        F.count_if(~blank & ~is_json_object("line")).alias("malformed_lines"),
         F.max("landed_at").alias("landed_at"),
     )
 
