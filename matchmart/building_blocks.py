@@ -23,15 +23,16 @@ from matchmart.sources import api_pages, landing
 from matchmart.sources.tables import RawTables
 
 
-def wrap_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
+def wrap_envelope(spark: SparkSession, base_dir: str, batch_id: str | None = None) -> DataFrame:
     """Records of the saved API pages tagged as load envelopes: the run's batch id
-    (from the fetch time), the requested competition and the source."""
+    (if not given, the hour of the fetch), the requested competition and the source."""
     records = api_pages.unwrap_api_pages(RawTables(spark, base_dir).api_pages)
     pages = RawTables(spark, base_dir).api_pages.select("request_id", "fetched_at")
     tagged = records.join(pages, "request_id")
     return tagged.select(
         "feed", "competition",
-        F.date_format(F.date_trunc("hour", F.col("fetched_at")), "yyyyMMdd_HHmmss").alias("batch_id"),
+        (F.lit(batch_id) if batch_id else F.date_format(F.date_trunc("hour", F.col("fetched_at")), "yyyyMMdd_HHmmss"))
+        .alias("batch_id"),
         "source", F.col("record").alias("payload"))
 
 

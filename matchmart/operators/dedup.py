@@ -13,7 +13,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_
 
     NULL keys form one group.  Ties on ``order_col`` go to the largest
     ``batch_id``, then to the largest remaining columns in order (NULL
-    smallest), so rebuilds are reproducible.  Written as a ``max_by``
+    smallest), so rebuilds are reproducible.  Written as a ``max``
     aggregate rather than a ranked window so Spark combines rows map-side
     before the shuffle: a key that owns a large share of the input (a
     listing polled many times) is reduced in every input task instead of
@@ -23,9 +23,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_
     values = [c for c in df.columns if c not in keys]
     ties = (["batch_id"] if "batch_id" in values and order_col != "batch_id" else [])
     ranking = [order_col] + ties + [c for c in values if c not in ties and c != order_col]
-    packed = F.struct(*[F.col(c) for c in values])
-    rank = F.struct(*[F.col(c) for c in ranking])
+    newest = F.max(F.struct(*[F.col(c) for c in ranking]))
     return (df.groupBy(*keys)
-            .agg(F.max_by(packed, rank).alias("_row"))
+            .agg(newest.alias("_row"))
             .select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in values])
             .select(*df.columns))

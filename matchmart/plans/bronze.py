@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchmart.functions import ntz_literal
+from matchmart.functions import json_long, ntz_literal
 from matchmart.operators.nested import parse_payload
 
 FEEDS = ("matches", "teams", "odds")
@@ -59,8 +59,8 @@ def batch_load_summary(matches_raw: DataFrame, teams_raw: DataFrame, odds_raw: D
             F.max("loaded_at").alias("last_loaded_at"),
         ).select(F.lit(feed).alias("feed"), "*")
 
-    m = matches_raw.withColumn("_id", parse_payload("data", _ID)["id"])
-    t = teams_raw.withColumn("_id", parse_payload("data", _ID)["id"])
+    m = matches_raw.withColumn("_id", json_long(parse_payload("data", _ID)["id"]))
+    t = teams_raw.withColumn("_id", json_long(parse_payload("data", _ID)["id"]))
     o = odds_raw.withColumn("_id", parse_payload("data", _EVENT_ID)["event_id"])
     return (summarise("matches", m, F.count_distinct("_id"), "competition")
             .unionByName(summarise("teams", t, F.count_distinct("_id", "competition"), "competition"))

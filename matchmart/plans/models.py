@@ -54,6 +54,8 @@ def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) ->
                   F.sum("away_score").cast("double").alias("ya"))).persist()
     team_ids = [r[0] for r in pairs.select(F.col("ht").alias("t")).union(pairs.select("at")).distinct()
                 .orderBy("t").collect()]
+    if not team_ids:
+        raise ValueError("no finished match to learn from before the split")
     index = {t: i for i, t in enumerate(team_ids)}
     n_teams = len(team_ids)
     size = 2 + 2 * n_teams                       # mu, h, att[0..T), def[0..T)

@@ -8,16 +8,16 @@ from pyspark.sql import types as T
 
 from matchmart.operators.nested import STRICT
 
-#: Response list key per feed.
-LIST_KEYS = ("matches", "teams")
+#: The key of each feed's record list in a response.
+LIST_KEYS = {"matches": "matches", "teams": "teams", "odds": "events"}
 
-_BODY = T.StructType([T.StructField(k, T.ArrayType(T.StringType())) for k in LIST_KEYS])
+_BODY = T.StructType([T.StructField(k, T.ArrayType(T.StringType())) for k in LIST_KEYS.values()])
 
 
 def unwrap_api_pages(api_pages: DataFrame, source: str = "football_api") -> DataFrame:
     """One row per element of each successful page's record list.
 
-    The list is the one under the key named by the page's feed; a missing,
+    The list is the one under the key of the page's feed; a missing,
     null or empty list gives no rows, and only HTTP 200 pages are read.
     Each record is kept as JSON text with its 1-based position on the page.
     (``posexplode_outer`` plus a position filter keeps Spark from parsing
@@ -25,7 +25,7 @@ def unwrap_api_pages(api_pages: DataFrame, source: str = "football_api") -> Data
     """
     ok = api_pages.where(F.col("status_code") == 200)
     body = F.from_json("body", _BODY, STRICT)
-    records = F.when(F.col("feed") == "matches", body["matches"]).when(F.col("feed") == "teams", body["teams"])
+    records = F.coalesce(*(F.when(F.col("feed") == feed, body[key]) for feed, key in LIST_KEYS.items()))
     rows = (ok.select("request_id", "page", "feed", "competition", F.posexplode_outer(records).alias("pos", "record"))
             .where(F.col("pos").isNotNull()))
     return rows.select("request_id", "page", (F.col("pos") + 1).cast("bigint").alias("item_no"), "feed",

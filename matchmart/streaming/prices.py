@@ -23,8 +23,9 @@ STATE_SCHEMA = ("seen boolean, last_price bigint, last_at_us bigint, last_file s
 def _advance_price(key, batches, state):
     """Apply one price's new appearances in landing order and emit its change records.
 
-    Appearances at or before the last applied position are skipped, so input
-    replayed after a failure is not applied twice.
+    Appearances at or before the position that earlier calls have reached are
+    skipped, so input replayed after a failure is not applied twice.  If one
+    line lists the price more than once, its values count from low to high.
     """
     (price_id,) = key
     if state.exists:
@@ -32,11 +33,12 @@ def _advance_price(key, batches, state):
         last_price = None if last_price is None or pd.isna(last_price) else int(last_price)
     else:
         seen, last_price, last_at, last_file, last_line = False, None, None, None, None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at_us", "file_name", "line_no"])
+    reached = (last_at, last_file, last_line) if seen else None
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at_us", "file_name", "line_no", "odds_price"])
     out = []
     for at, landed_at, file_name, line_no, price in rows[
             ["landed_at_us", "landed_at", "file_name", "line_no", "odds_price"]].itertuples(index=False, name=None):
-        if seen and (at, file_name, line_no) <= (last_at, last_file, last_line):
+        if reached and (at, file_name, line_no) <= reached:
             continue
         price = None if pd.isna(price) else int(price)
         if not seen or price != last_price:

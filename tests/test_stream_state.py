@@ -63,3 +63,10 @@ def test_null_price_is_a_value():
     got = run(state, [("p1", "f1", 1, T1, us(T1), None), ("p1", "f2", 1, T2, us(T2), None),
                       ("p1", "f3", 1, T3, us(T3), 100)])
     assert got == [("f1", 1, None, None), ("f3", 1, 100, None)]
+
+
+def test_a_price_listed_twice_on_one_line_keeps_both_values():
+    state = FakeState()
+    rows = [("p1", "f1", 1, T1, us(T1), 120), ("p1", "f1", 1, T1, us(T1), 110)]
+    assert run(state, rows) == [("f1", 1, 110, None), ("f1", 1, 120, 110)]
+    assert run(state, rows) == []
