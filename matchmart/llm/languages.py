@@ -109,23 +109,25 @@ def fit(labelled: DataFrame, per_language: int = 600, sample_chars: int = 2000)
 
     ``labelled``: ``text``, ``lang``.  Rows without a language or a letter are
     left out, and each sampled text counts with its first ``sample_chars``
-    characters.  Without any labelled row no language can be learned, which is
-    an error.
+    characters.  Without any labelled row there is no language to learn, and
+    every text will be :data:`UNDETERMINED`.
     """
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", F.substring("text", 1, sample_chars).alias("text"))
-            .withColumn("place", F.row_number().over(place)).where(F.col("place") <= per_language)
-            .select("lang", "text").collect())
-    if not rows:
-        raise ValueError("no labelled text to learn languages from")
-    return train([r.text.encode() for r in rows], [r.lang for r in rows])
+            .select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("order"),
+                    (F.spark_partition_id() % 64).alias("part")))
+    # the first of the firsts: no task sorts all texts of a common language
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "text"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= per_language)
+    found = rows.select("lang", "text").collect() or [(UNDETERMINED, "")]
+    return train([text.encode() for _, text in found], [language for language, _ in found])
 
 
 def with_language(docs: DataFrame, net: Network) -> DataFrame:
     """``docs`` with ``lang_pred`` and its probability ``score`` from the whole text.
 
-    A NULL text, or one without a letter, is :data:`UNDETERMINED` with score 0.
+    A NULL text, or one without a letter, is :data:`UNDETERMINED` with score 0;
+    only those have that score.
     All rows and columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)

@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from matchmart.llm.languages import fit, held_out, with_language
@@ -24,5 +23,6 @@ def test_texts_without_letters_and_missing_labels(spark):
     assert rows == {1: ("en", True), 2: ("de", True), 3: ("und", False), 4: ("und", False), 5: ("und", False),
                     6: ("de", True)}
     assert with_language(docs.limit(0), net).count() == 0
-    with pytest.raises(ValueError):
-        fit(docs.where("lang is null"))
+    unlearned = with_language(docs, fit(docs.where("lang is null"))).collect()
+    assert {r.lang_pred for r in unlearned} == {"und"}
+    assert {r.languages for r in unlearned if r.score > 0} == {1, 2, 6}
