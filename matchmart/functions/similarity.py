@@ -1,15 +1,15 @@
 """String similarity used to propose aliases for unmapped team names.
 
 Spark has no Jaro-Winkler function, so the score is computed in Python on
-Arrow batches.  Each call compares one name with a bounded chunk of
-candidate names; the chunking itself is done by Spark (see
-:mod:`matchmart.operators.matching`).
+blocks of names that Spark deals out (see :mod:`matchmart.operators.matching`).
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+
 #: Winkler's prefix bonus: at most this many leading characters count ...
 PREFIX_LIMIT = 4
 #: ... each adding this share of the remaining distance ...
@@ -84,21 +84,37 @@ def tiered_score(name: str | None, candidate: str | None) -> int | None:
 SCORERS = {"similarity": similarity_score, "tiered": tiered_score}
 
 
-def best_of(name: str | None, candidates, scorer) -> tuple[str | None, int | None]:
-    """Best (candidate, score) for ``name``: highest score, ties to the smallest
-    candidate by code point; a NULL score never beats a real one."""
-    best_cand, best_score = None, None
-    for cand in candidates:
-        if cand is None:
-            continue
-        score = scorer(name, cand)
-        if best_cand is None:
-            best_cand, best_score = cand, score
-            continue
-        if score is None:
-            if best_score is None and cand < best_cand:
-                best_cand = cand
-            continue
-        if best_score is None or score > best_score or (score == best_score and cand < best_cand):
-            best_cand, best_score = cand, score
-    return best_cand, best_score
+class CandidateBlock:
+    """Candidates prepared for a quick upper bound of their scores.
+
+    Two strings cannot have more matching characters than they have in common.
+    Characters are counted in :data:`CELLS` cells, which can only raise the bound.
+    """
+
+    CELLS = 64
+
+    def __init__(self, candidates: list[str], kind: str) -> None:
+        self.tiered = kind == "tiered"
+        lower = [c.lower() for c in candidates]
+        self.sizes = np.array([len(c) for c in lower])
+        self.counts = np.array([self._count(c) for c in lower])
+        self.heads = np.array([self._head(c, -1) for c in lower])
+
+    def _count(self, text: str) -> np.ndarray:
+        return np.bincount([ord(c) % self.CELLS for c in text], minlength=self.CELLS)
+
+    def _head(self, text: str, filler: int) -> list[int]:
+        return ([ord(c) for c in text[:PREFIX_LIMIT]] + [filler] * PREFIX_LIMIT)[:PREFIX_LIMIT]
+
+    def highest_scores(self, name: str) -> np.ndarray:
+        """For each candidate, a score that ``name`` cannot exceed with it."""
+        name = name.lower()
+        common = np.minimum(self.counts, self._count(name)).sum(axis=1)
+        jaro_limit = (common / max(len(name), 1) + common / np.maximum(self.sizes, 1) + 1) / 3
+        prefix = np.cumprod(self.heads == self._head(name, -2), axis=1).sum(axis=1)
+        boosted = jaro_limit + prefix * PREFIX_SCALE * (1 - jaro_limit)
+        limit = np.floor(100 * np.where(jaro_limit > BOOST_THRESHOLD, boosted, jaro_limit) + 1e-6)
+        if self.tiered:
+            # one name can only contain the other if all characters of the shorter one are common
+            limit[common == np.minimum(self.sizes, len(name))] = 100
+        return limit

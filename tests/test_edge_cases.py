@@ -122,7 +122,7 @@ def test_best_candidate_prefers_higher_score_then_smaller_name(spark):
     from matchmart.operators.matching import best_candidates
     names = spark.createDataFrame([("Northbridge Unitee",), (None,)], "n string")
     cands = spark.createDataFrame([("Northbridge United",), ("Northbridge",), (None,)], "c string")
-    got = {r.name: (r.candidate, r.score) for r in best_candidates(names, "n", cands, "c", "tiered", 1).collect()}
+    got = {r.name: (r.candidate, r.score) for r in best_candidates(names, "n", cands, "c", "tiered", 1, 1).collect()}
     assert got["Northbridge Unitee"] == ("Northbridge United", 97)
     assert got[None][1] is None
     empty = spark.createDataFrame([], "c string")

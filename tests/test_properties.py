@@ -64,6 +64,6 @@ def test_no_python_evaluation_outside_name_matching(spark, base, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_name_matching_runs_as_vectorised_udf(spark, base):
+def test_name_matching_deals_out_blocks(spark, base):
     plan = plan_of(jobs.diag_missing_team_mappings(spark, base))
-    assert "ArrowEvalPython" in plan
+    assert "FlatMapCoGroupsInArrow" in plan and "EvalPython" not in plan and "collect_list" not in plan
