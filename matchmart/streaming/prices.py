@@ -23,9 +23,9 @@ STATE_SCHEMA = ("seen boolean, last_price bigint, last_at_us bigint, last_file s
 def _advance_price(key, batches, state):
     """Apply one price's new appearances in landing order and emit its change records.
 
-    Appearances at or before the position that earlier calls have reached are
-    skipped, so input replayed after a failure is not applied twice.  If one
-    line lists the price more than once, its values count from low to high.
+    Appearances at or before the position that earlier calls have reached come
+    too late for the sequence: they change nothing and are emitted as ``late``.
+    If one line lists the price more than once, its values count from low to high.
     """
     (price_id,) = key
     if state.exists:
@@ -39,10 +39,11 @@ def _advance_price(key, batches, state):
     for at, landed_at, file_name, line_no, price in rows[
             ["landed_at_us", "landed_at", "file_name", "line_no", "odds_price"]].itertuples(index=False, name=None):
         if reached and (at, file_name, line_no) <= reached:
+            out.append((price_id, file_name, int(line_no), landed_at, None if pd.isna(price) else int(price), None, True))
             continue
         price = None if pd.isna(price) else int(price)
         if not seen or price != last_price:
-            out.append((price_id, file_name, int(line_no), landed_at, price, last_price if seen else None))
+            out.append((price_id, file_name, int(line_no), landed_at, price, last_price if seen else None, False))
         seen, last_price, last_at, last_file, last_line = True, price, int(at), file_name, int(line_no)
     state.update((seen, last_price, last_at, last_file, last_line))
     yield pd.DataFrame({
@@ -52,6 +53,7 @@ def _advance_price(key, batches, state):
         "landed_at": pd.to_datetime(pd.Series([o[3] for o in out], dtype=object)),
         "odds_price": pd.array([o[4] for o in out], dtype="Int64"),
         "previous_price": pd.array([o[5] for o in out], dtype="Int64"),
+        "late": pd.array([o[6] for o in out], dtype=bool),
     })
 
 
@@ -88,9 +90,21 @@ def price_changes_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
 
 
 CHANGE_SCHEMA = ("price_id string, file_name string, line_no bigint, landed_at timestamp_ntz, odds_price bigint, "
-                 "previous_price bigint")
+                 "previous_price bigint, late boolean")
+
+
+def _emitted(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_output(spark, f"{out_dir.rstrip('/')}/price_changes", CHANGE_SCHEMA)
 
 
 def emitted_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every change record emitted so far (empty before any odds file landed)."""
-    return read_output(spark, f"{out_dir.rstrip('/')}/price_changes", CHANGE_SCHEMA).select(*CHANGE_COLUMNS)
+    return _emitted(spark, out_dir).where(~F.col("late")).select(*CHANGE_COLUMNS)
+
+
+def late_appearances(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Prices of files that arrived after a later file had moved the same price on.
+
+    They are in no change record; rerun the stream from the start to sort them in.
+    """
+    return _emitted(spark, out_dir).where("late").drop("late", "previous_price")

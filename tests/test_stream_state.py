@@ -30,10 +30,10 @@ def appearances(rows):
     return pd.DataFrame(rows, columns=["price_id", "file_name", "line_no", "landed_at", "landed_at_us", "odds_price"])
 
 
-def run(state, rows):
-    out = list(_advance_price(("p1",), iter([appearances(rows)]), state))
+def run(state, rows, late=False):
+    out = pd.concat(_advance_price(("p1",), iter([appearances(rows)]), state))
     return [tuple(None if pd.isna(v) else v for v in r[["file_name", "line_no", "odds_price", "previous_price"]])
-            for _, r in pd.concat(out).iterrows()]
+            for _, r in out[out["late"] == late].iterrows()]
 
 
 T1, T2, T3 = datetime(2025, 6, 28, 6), datetime(2025, 6, 29, 6), datetime(2025, 6, 30, 6)
@@ -70,3 +70,10 @@ def test_a_price_listed_twice_on_one_line_keeps_both_values():
     rows = [("p1", "f1", 1, T1, us(T1), 120), ("p1", "f1", 1, T1, us(T1), 110)]
     assert run(state, rows) == [("f1", 1, 110, None), ("f1", 1, 120, 110)]
     assert run(state, rows) == []
+
+
+def test_a_late_file_is_reported_and_leaves_the_sequence_alone():
+    state = FakeState()
+    run(state, [("p1", "f2", 1, T2, us(T2), 120)])
+    assert run(state, [("p1", "f1", 5, T1, us(T1), 90)], late=True) == [("f1", 5, 90, None)]
+    assert run(state, [("p1", "f3", 1, T3, us(T3), 130)]) == [("f3", 1, 130, 120)]
