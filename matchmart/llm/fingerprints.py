@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.storage import stored
 
-SAMPLES, ROUND = 16, 8
+SAMPLES, ROUND = 32, 8
 WORD_BREAK = "[ \\t-\\r]+"
 
 

@@ -37,7 +37,7 @@ def test_likeness_estimates_the_weighted_similarity(spark):
         if text.split() and following.split():
             error += [row.near_next - weighted_jaccard(text, following)]
     assert abs(sum(error) / len(error)) < 0.02
-    assert (sum(e * e for e in error) / len(error)) ** 0.5 < 0.13
+    assert (sum(e * e for e in error) / len(error)) ** 0.5 < 0.1
     same = [found[i] for i, text in rows if text == "same text"]
     assert same[0].fingerprint == same[1].fingerprint and same[0].near_next == 1.0
 
