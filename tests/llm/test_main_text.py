@@ -28,6 +28,36 @@ def test_short_blocks_follow_their_neighbours_without_an_article():
     assert main_text(f"<body>{links}<p>Yes.</p>{links}</body>") == ""
 
 
+TEXT = "It is the story of a man who was in the town, and of the people that he met there."
+
+
+def test_parts_end_without_a_tag_of_their_own():
+    rest = f"<p>{TEXT}</p><p>{TEXT}</p>"
+    text = f"{TEXT}\n\n{TEXT}"
+    assert main_text(f"<html><head><meta charset=utf-8><title>Name of the page</title><body>{rest}</html>") == text
+    assert main_text(f"<title>Name of the page</title>{rest}") == text
+    assert main_text(f"<body><ul><li class='share'>Tell it to all of your friends</ul>{rest}</body>") == text
+    assert main_text(f"<body><p class='notice'>We use cookies on the site, for you and for us and for all.{rest}</body>") == text
+    assert main_text(f"<body><div><span class='share'>Tell it to all of your friends</div>{rest}</body>") == text
+
+
+def test_frames_around_the_text_stay():
+    rest = f"<p>{TEXT} <b>And</b> so on.</p><p>{TEXT}</p><p>{TEXT}</p>"
+    text = f"{TEXT} And so on.\n\n{TEXT}\n\n{TEXT}"
+    side = f"<div class='sidebar'><p>{TEXT}</p></div>"
+    assert main_text(f"<body><div class='content has-sidebar'><p>{TEXT}</p></div></body>") == TEXT
+    assert main_text(f"<body><div class='sidebar-layout'>{rest}{side}</div></body>") == text
+    assert main_text(f"<body><form id='search'><article>{rest}</article>{side}</form></body>") == text
+    assert main_text(f"<body><div>{rest}</div><div id='comments'>{f'<article class=comment><p>{TEXT}</p></article>' * 9}</div>") == text
+
+
+def test_long_blocks_are_text_in_other_languages():
+    links = "".join(f'<div><a href="{i}">odkaz na stronę numer {i} z listy wszystkich stron serwisu</a></div>' for i in range(3))
+    for text in ("Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, żeby porozmawiać o nowym moście.",
+                 "昨日の夕方、町の住民は新しい橋について話し合うために市役所の前に集まりました。"):
+        assert main_text(f"<body>{links}<p>{text}</p>{links}</body>") == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<p", "<p class='a>unclosed <b>quote", "<div class=ad>x" * 2000, "<article><p>" + "a & b " * 90_000]
     df = spark.createDataFrame([(i, None, p, "t") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
