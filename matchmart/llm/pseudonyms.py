@@ -10,6 +10,8 @@ the key leads back.  Everything is a column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,42 @@ SECRET = r"\b(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{16,}\b|(?<=(?i:password|passwd|sec
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+#: A date with the year last; the day or the month comes first.
+LOCAL_DATE = r"(?<![\d./-])(?:0?[1-9]|[12]\d|3[01])([./-])(?:0?[1-9]|[12]\d|3[01])\SEP(?:19|20)\d\d(?!\d|[./-]\d)"
+LOCAL_DATE = "|".join(LOCAL_DATE.replace("([./-])", sep).replace(r"\SEP", sep) for sep in (r"\.", "/", "-"))
+#: Card numbers in their usual groups, so that a number beside them does not join in.  Three digits after four groups
+#: of four can belong to the card or not; the check sum tells.
+GROUPED = "(?:" + "|".join(rf"\d{{4}}(?:{sep}\d{{4}}){{3}}(?:{sep}\d{{3}}(?![\d/]))?|\d{{4}}{sep}\d{{6}}{sep}\d{{4,5}}|\d{{6}}{sep}\d{{13}}"
+                           for sep in " -") + r"|\d{13,19})(?!\d)"
+ISSUED = rf"(?=[3-6]|2[2-7]){GROUPED}"
+CARD = rf"(?<!\d)(?<!\d-)(?:{ISSUED}|(?!\d{{1,6}}[ -]{ISSUED}){GROUPED})"
+#: Card numbers in any other groups.
+LOOSE_CARD = rf"(?<![\d-])\d(?:(?![ -]{ISSUED})[ -]?\d){{12,18}}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{8,15}(?!\d)"
+#: Phone numbers in the groups of other countries: with a country code, whose length of number is fixed for some, or
+#: with a leading zero, or nine digits as in Spain.
+ABROAD = "|".join((
+    r"(?<![\w+])(?:\+|00)(?:3[34]|1)(?:[ .-]?\(0\))?(?:[ .-]?\d){9}(?!\d)",
+    r"(?<![\w+])(?:\+|00)44(?:[ .-]?\(0\))?(?:[ .-]?\d){10}(?!\d)",
+    rf"(?<![\w+])(?:\+|00[1-9])(?=(?:[ ./()-]{{0,2}}\d){{8}})\d{{1,3}}(?:[ .-]?\(\d{{1,5}}\))?"
+    rf"(?:[ ./-]?(?!{LOCAL_DATE}|(?:19|20)\d\d-)\d{{1,12}}+(?![/:]\d)){{1,5}}",
+    r"(?<![\w+.-])(?<!\d )0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)",
+    r"(?<![\w+.-])(?<!\d )(?:\(0\d{1,4}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{3}[ -]\d\d[ -]\d\d|\d{5,8})(?!\d)",
+    r"(?<![\w+.,-])(?<!\d )[6-9]\d\d(?:(?: \d\d){3}|(?:-\d\d){3}|(?: \d{3}){2}|(?:-\d{3}){2})(?![\d,]| \d)",
+))
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-ANY = "|".join((EMAIL, IP, DATE, SOCIAL, PHONE, CARD, SECRET))
+#: Most characters start no number, so one look ahead spares them all the formats of numbers.
+ANY = f"{EMAIL}|(?=[0-9(+])(?:{'|'.join((IP, DATE, LOCAL_DATE, SOCIAL, CARD, PHONE, ABROAD, LOOSE_CARD))})|{SECRET}"
 
 #: Days that a date can become: from 1900-01-01, a product of two equal factors.
 FIRST_DAY, DAY_FACTOR = "1900-01-01", 270
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a single copy of ``value`` in the plan, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shifted(text: Column, digest: Column) -> Column:
     """Move each digit and letter within its own kind, by an amount that ``digest`` gives its place."""
 
@@ -93,6 +122,21 @@ def _card(value: Column, key: str) -> Column:
     return _refilled(value, F.concat(body, check))
 
 
+def _checked_card(value: Column, key: str) -> Column:
+    """A card number with a valid check sum, and perhaps three digits behind it, or the value as it is."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    behind = value.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & (luhn_sum(F.substring(digits, 1, 16)) % 10 == 0)
+    return (F.when(behind, F.concat(_card(F.substring(value, 1, 19), key), F.substring(value, 20, 4)))
+            .when(luhn_sum(digits) % 10 == 0, _card(value, key)).otherwise(value))
+
+
+def _abroad(value: Column, key: str) -> Column:
+    """Permute a phone number behind its country code or leading zero."""
+    code = F.regexp_extract(value, r"^(?:(?:\+|00)(?:[17]|[2-689]\d)|\(?0)?", 0)
+    rest = F.substring(value, F.length(code) + 1, F.length(value))
+    return F.concat(code, _refilled(rest, _permuted(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.")
     number = F.aggregate(part, F.lit(0).cast("long"), lambda total, p: total * 256 + p.cast("long"))
@@ -100,10 +144,45 @@ def _address(value: Column, key: str) -> Column:
     return F.concat_ws(".", *(F.floor(moved / 256 ** i) % 256 for i in (3, 2, 1, 0)))
 
 
+def _day(value: Column) -> Column:
+    """Days from the first one to a date, NULL outside the days that can be permuted."""
+    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
+    return F.when((day >= 0) & (day < DAY_FACTOR ** 2), day)
+
+
+def _moved(day: Column, key: str) -> Column:
+    return _number(day, DAY_FACTOR, key, "date")
+
+
+def _as_date(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _number(day.cast("long"), DAY_FACTOR, key, "date").cast("int"))
-    return F.when((day >= 0) & (day < DAY_FACTOR ** 2), moved.cast("string")).otherwise(value)
+    return F.coalesce(_as_date(_moved(_day(value), key)).cast("string"), value)
+
+
+def _local_date(value: Column, key: str) -> Column:
+    """Permute a date with the year last.
+
+    The day comes first where both readings are possible.  Dates that can only
+    have the month first move on until they come to another such date, so no
+    two dates get the same replacement.
+    """
+    part = F.split(value, "[./-]")
+    month_first = part[1].cast("int") > 12
+    two = lambda text: F.lpad(text, 2, "0")
+    day = _day(F.concat_ws("-", part[2], two(F.when(month_first, part[0]).otherwise(part[1])),
+                           two(F.when(month_first, part[1]).otherwise(part[0]))))
+    again = lambda moved, _: F.when(month_first & (F.dayofmonth(_as_date(moved)) <= 12), _moved(moved, key)).otherwise(moved)
+    moved = _once(day, lambda d: F.aggregate(F.sequence(F.lit(1), F.lit(60)), _moved(d, key), again))
+    padded = value.rlike(r"^\d\d.\d\d.")
+    mark = F.regexp_extract(value, "[./-]", 0)
+    numbers = lambda d: F.array(*(F.when(padded, two(n.cast("string"))).otherwise(n.cast("string"))
+                                  for n in (F.dayofmonth(d), F.month(d))), F.year(d).cast("string"))
+    written = _once(_as_date(moved), lambda d: F.when(d.isNotNull(), numbers(d)))
+    return F.coalesce(_once(written, lambda w: F.when(month_first, F.concat(w[1], mark, w[0], mark, w[2]))
+                            .otherwise(F.concat(w[0], mark, w[1], mark, w[2]))), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -113,8 +192,11 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(whole(EMAIL), _permuted(value, key, "email"))
             .when(whole(IP), _address(value, key))
             .when(whole(DATE), _date(value, key))
+            .when(whole(LOCAL_DATE), _local_date(value, key))
+            .when(whole(CARD), _checked_card(value, key))
             .when(whole(SOCIAL) | whole(PHONE), _refilled(value, _permuted(digits, key, "number")))
-            .when(whole(CARD), F.when(luhn_sum(digits) % 10 == 0, _card(value, key)).otherwise(value))
+            .when(whole(ABROAD), _abroad(value, key))
+            .when(whole(LOOSE_CARD), _checked_card(value, key))
             .otherwise(_permuted(value, key, "secret")))
 
 

@@ -34,3 +34,28 @@ def test_permutations_keep_values_apart_and_valid(spark):
         assert values.select(pseudonym(F.col("v"), "k").alias("p")).distinct().count() == values.count()
     card = spark.createDataFrame([("4111111111111111",), ("5500005555555559",)], "v string")
     assert card.where(luhn_sum(pseudonym(F.col("v"), "k")) % 10 == 0).count() == 2
+
+
+def test_values_beside_numbers_and_in_other_countries_formats(spark):
+    card, dates = "4111 1111 1111 1111", ["12/03/1987", "12.03.1987", "03/25/1987", "3.4.1987", "31-12-1999"]
+    phones = ["+44 20 7946 0958", "+49 30 12345678", "06 12 34 56 78", "+33 6 12 34 56 78", "030 12345678", "612 34 56 78",
+              "+49 (0)30 1234567", "020 7946 0958", "0044 20 7946 0958", "+48 22 123 45 67"]
+    texts = [(card, " 12/27"), ("4111111111111111", " 123"), (card, " 123"), ("3782 822463 10005", " 12"), *((v, " x") for v in dates + phones)]
+    texts = [("pay 12 ", *t) for t in texts[:4]] + [("on 2024 ", card, " x")] + [("on ", *t) for t in texts[4:]]
+    docs = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in pseudonymised(docs, "key").collect():
+        before, value, after = texts[r.doc_id]
+        assert r.text.startswith(before) and r.text.endswith(after), (texts[r.doc_id], r.text)
+        new = r.text[len(before):len(r.text) - len(after)]
+        assert new != value, value
+        assert re.sub("[0-9]+" if value == "3.4.1987" else "[0-9]", "9", new) == re.sub(
+            "[0-9]+" if value == "3.4.1987" else "[0-9]", "9", value)
+    kept = ["31/02/1987", "1/2", "version 1.22.333", "1 912 345 678", "3 of 10, 4 of 12", "in 2010 2011 2012"]
+    plain = spark.createDataFrame([(i, t) for i, t in enumerate(kept)], "doc_id long, text string")
+    assert [r.text for r in pseudonymised(plain, "key").orderBy("doc_id").collect()] == kept
+
+
+def test_local_dates_stay_apart(spark):
+    day = F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int"))
+    days = spark.range(1000).select(F.explode(F.array(F.date_format(day, "dd/MM/yyyy"), F.date_format(day, "MM/dd/yyyy"))).alias("v")).distinct()
+    assert days.select(pseudonym(F.col("v"), "k").alias("p")).distinct().count() == days.count()
