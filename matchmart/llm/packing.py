@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import json
 import os
 import re
 from array import array
@@ -35,11 +36,14 @@ REMEMBERED, LONGEST = 400_000, 40
 
 
 class ChunkIds(dict):
-    """16-bit ids of chunks, remembered for the next time."""
+    """16-bit ids of chunks, remembered for the next time; ``added`` tokens have ids of their own wherever they stand."""
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], added: dict[str, int]) -> None:
         super().__init__()
         self.encode = encode
+        self.added = {token: array("H", [number]).tobytes() for token, number in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self.border = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("H", self.encode(chunk)).tobytes()
@@ -48,23 +52,30 @@ class ChunkIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+        return b"".join(self.added[part] if i % 2 else b"".join(map(self.__getitem__, CHUNK.findall(part)))
+                        for i, part in enumerate(self.border.split(text)))
 
 
 def load_encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
-    """The byte-level vocabulary of 50,257 ids; strings of special tokens are ordinary text."""
+    """The byte-level vocabulary without its added tokens."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+def added_tokens(tokenizer_dir: str) -> dict[str, int]:
+    """Tokens that are looked for in the text before it is cut into words, with their ids."""
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def token_streams(docs: DataFrame, tokenizer_dir: str, end_id: int) -> DataFrame:
     """Ids of every document with ``end_id`` last, numbered within the partition that read it."""
 
     memory = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = worker_copy(memory, lambda: ChunkIds(load_encoder(tokenizer_dir)))
+        ids = worker_copy(memory, lambda: ChunkIds(load_encoder(tokenizer_dir), added_tokens(tokenizer_dir)))
         part, at = TaskContext.get().partitionId(), 0
         end = array("H", [end_id]).tobytes()
         for batch in batches:

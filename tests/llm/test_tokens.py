@@ -16,7 +16,8 @@ ALPHABET = "abthe ndé▁ \t\n\x00\x1c\xa0　日本😀́.,'s0123ﬁ<>/_-="
 def odd_texts():
     rng = random.Random(5)
     texts = ["".join(rng.choice(ALPHABET) for _ in range(rng.randrange(60))) for _ in range(800)]
-    return texts + [None, "", " ", "same", "same", "a" * 5000, "the cat " * 20_000, "-" * 999, "<|endoftext|> <s></s>"]
+    return texts + [None, "", " ", "same", "same", "a" * 5000, "the cat " * 20_000, "-" * 999, "<|endoftext|> <s></s>",
+                    "one <|endoftext|>\n two<|endoftext|><|endoftext|>  <|endoftext| >"]
 
 
 def table(spark, texts):
@@ -43,7 +44,6 @@ def test_decoding_bytes_that_are_no_text(tokenizer_dir):
 
 def test_sequences_join_back_to_the_documents(spark, tokenizer_dir):
     library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     texts = odd_texts()
     rows = packed(table(spark, texts).repartition(5), tokenizer_dir, length=64).collect()
     ids = {i: [] for i in range(len(texts))}
