@@ -1,8 +1,8 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by banded MinHash signatures.
 
-Every document becomes the set of its distinct word shingles.  A forest of
-:data:`TREES` sorted signature orders groups documents whose signatures share
-a prefix; a region of an order is a prefix that several documents share.
+Every document becomes the set of its distinct word shingles.  Its signature
+has :data:`TREES` prefixes of :data:`DEPTH` values each, a hash of which stands
+for the prefix; documents that share a prefix form a region of the forest.
 Candidates are found in two passes, because the edited copies of one text
 resemble that text more than each other:
 
