@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import (fingerprints, languages, main_text, near_duplicates, nearest_vectors, packing, pieces, pseudonyms,
-                           repeated_lines)
+                           repeated_lines, source_divergence)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=4)
+
+
+def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(_table(spark, base_dir, "documents"))
