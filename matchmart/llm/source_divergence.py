@@ -4,34 +4,30 @@ Every source of a language is described by the shares of the language's common
 terms in its texts.  Two reports follow: the divergence between every two
 sources, and the terms that a source uses more than its language does.
 
-The terms of all languages are counted by one ``CountVectorizer``.  Each term
-carries its language, so every language has a vocabulary and document counts of
-its own.  The document vectors are summed for each source, and the sums are
-compared in blocks of terms, so no task needs a whole vocabulary.
+Documents are counted where they are read, and only one sparse row per source
+and term leaves a task.  The sums of the sources are then compared in blocks of
+terms, so neither a task nor the driver needs a whole vocabulary.
 """
 
 from __future__ import annotations
 
-import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.storage import stored
 
-#: Everything between two terms: ASCII characters other than letters.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Ends the language in front of a term; no term contains it.
-MARK = "\0"
-#: Shares are whole numbers of this unit.
-UNIT = 1_000_000_000
+#: ASCII bytes other than letters stand between terms; capitals become small letters.
+LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256)).lower()
+#: Counts that a task gathers before it passes them on.
+GATHERED = 1_000_000
 #: Terms that are compared in one task, on average.
-BLOCK_TERMS = 2048
+BLOCK_TERMS = 8192
 
 
 def labelled(docs: DataFrame) -> DataFrame:
@@ -39,62 +35,84 @@ def labelled(docs: DataFrame) -> DataFrame:
     return docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
 
 
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each term in every source, and documents with it in every language (there ``source`` is NULL)."""
+    uses: dict[tuple[str, str], Counter] = defaultdict(Counter)
+    holders: dict[tuple[str, None], Counter] = defaultdict(Counter)
+    size = 0
+    for batch in batches:
+        for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
+            terms, used, held = text.encode().translate(LETTERS).split(), uses[lang, source], holders[lang, None]
+            size -= len(used) + len(held)
+            used.update(terms)
+            held.update(set(terms))
+            size += len(used) + len(held)
+            if size > GATHERED:
+                yield from count_rows(uses | holders)
+                uses.clear()
+                holders.clear()
+                size = 0
+    yield from count_rows(uses | holders)
+
+
+def count_rows(counts: dict[tuple[str, str | None], Counter]) -> Iterator[pa.RecordBatch]:
+    for (lang, source), terms in counts.items():
+        columns = [lang] * len(terms), [source] * len(terms), list(terms), list(terms.values())
+        kinds = pa.string(), pa.string(), pa.binary(), pa.int64()
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "source", "term", "n"])
+
+
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, source, term, n``: how often each source uses the terms that ``min_docs`` documents of its language hold."""
-    spark = docs.sparkSession
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.array_remove(F.split(lowered, BETWEEN_TERMS), "")
-    tokens = docs.select("lang", "source", F.transform(terms, lambda t: F.concat("lang", F.lit(MARK), t)).alias("tokens"))
-    counter = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1)
-    try:
-        model = counter.fit(tokens)
-    except IllegalArgumentException as error:
-        if "vocabulary size" not in str(error):
-            raise
-        return spark.createDataFrame([], "lang string, source string, term string, n long")
-    vector = F.unwrap_udt("counts")
-    sums = (model.transform(tokens)
-            .select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("e"))
-            .groupBy("lang", "source", "e.at").agg(F.sum("e.n").cast("long").alias("n")))
-    vocabulary = spark.createDataFrame(pa.table({"at": pa.array(range(len(model.vocabulary)), pa.int32()),
-                                                 "word": pa.array(model.vocabulary, pa.string())}))
-    return (sums.join(vocabulary, "at")
-            .select("lang", "source", F.substring_index("word", MARK, -1).alias("term"), "n"))
-
-
-def share(count: Column, total: Column, terms: Column) -> Column:
-    """The smoothed share of a term in ``UNIT``, rounded down, and at least 1."""
-    above = (count + 1).cast("decimal(20,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    below = F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)")
-    return 1 + F.call_function("div", above, below)
-
-
-def divergences(rows: pa.Table) -> pa.Table:
-    """Summed divergence of every two sources over the terms of one block.
-
-    A row without a term gives the share that a source has for terms it never uses.
+    in_lang = Window.partitionBy("term", "lang").orderBy("source")
+    return (docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term binary, n long")
+            .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+            .withColumn("docs", F.first("n").over(in_lang)).where((F.col("docs") >= min_docs) & F.col("source").isNotNull())
+            .select("lang", "source", F.col("term").cast("string").alias("term"), "n"))
+
+
+def shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
+    """Smoothed shares of the counted terms in billionths, rounded down, and at least 1."""
+    left, below, billionths = counts + 1, np.maximum(total + terms, 1), 0
+    for _ in range(3):  # long division, three digits at a time, stays within 64 bits
+        left = left * 1000
+        billionths, left = billionths * 1000 + left // below, left % below
+    return 1 + billionths
+
+
+def compared(rows: pa.Table, top_terms: int) -> pa.Table:
+    """Divergences within one block of a language's terms.
+
+    Every source has a row without a term that holds its total.  Part ``pair`` is
+    each pair's sum over the block, part ``term`` the block's leading terms of each source.
     """
-    sources = pc.unique(rows["source"]).sort()
-    source = pc.index_in(rows["source"], sources).to_numpy()
-    terms = pc.unique(rows["term"].drop_null())
-    term = pc.index_in(rows["term"], terms, skip_nulls=True).to_numpy(zero_copy_only=False)
-    given = rows["term"].is_valid().to_numpy()
-    shares = rows["share"].to_numpy()
-    unused = np.zeros(len(sources), np.int64)
-    unused[source[~given]] = shares[~given]
-    table = np.repeat(unused[:, None], len(terms), axis=1)
-    table[source[given], term[given].astype(np.int64)] = shares[given]
-    totals = np.stack([((own - table) ** 2 // table).sum(axis=1) for own in table])
-    one, other = np.nonzero(~np.eye(len(sources), dtype=bool))
-    return pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(one), pa.string()),
-                     "source": sources.take(pa.array(one)), "item": sources.take(pa.array(other)),
-                     "value": pa.array(totals[one, other], pa.int64())})
-
-
-def ranked(rows: DataFrame, part: str) -> DataFrame:
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value",
-                       F.row_number().over(order).alias("rank"))
+    given = rows["term"].is_valid()
+    used, sources = rows.filter(given), rows.filter(pc.invert(given)).sort_by("source")
+    names = sources["source"].combine_chunks()
+    terms = pc.unique(used["term"])
+    terms = terms.take(pc.sort_indices(terms))
+    table = np.zeros((len(names), len(terms)), np.int64)
+    table[pc.index_in(used["source"], names).to_numpy(), pc.index_in(used["term"], terms).to_numpy()] = used["n"].to_numpy()
+    lang, size, lang_total = (rows[c][0].as_py() for c in ("lang", "terms", "lang_total"))
+    own = shares(table, sources["n"].to_numpy()[:, None], size)
+    usual = shares(table.sum(axis=0), np.int64(lang_total), size)
+
+    found = [("pair", i, names, np.delete(np.arange(len(names)), i), np.delete(((p - own) ** 2 // own).sum(axis=1), i))
+             for i, p in enumerate(own)]
+    for i, p in enumerate(own):
+        at = np.flatnonzero((table[i] > 0) & (p > usual))
+        values = (p[at] - usual[at]) ** 2 // usual[at]
+        first = np.lexsort((at, -values))[:top_terms]
+        found.append(("term", i, terms, at[first], values[first]))
+    return pa.concat_tables(
+        pa.table({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(at)), "source": pa.repeat(names[i], len(at)),
+                  "part": pa.repeat(part, len(at)), "item": items.take(pa.array(at)), "value": pa.array(values, pa.int64())})
+        for part, i, items, at, values in found)
+
+
+def ranked(rows: DataFrame) -> DataFrame:
+    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    return rows.select("lang", "source", "part", "item", "value", F.row_number().over(order).alias("rank"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> DataFrame:
@@ -119,23 +137,15 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     """
     docs = labelled(docs)
     counts = stored(term_counts(docs, min_docs), "term-counts")
-    langs = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    sizes = langs.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = stored(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-                    .na.fill(0, ["total", "terms", "lang_total"])
-                    .withColumn("blocks", F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS)), "source-totals")
-
-    shares = counts.join(groups, ["lang", "source"]).withColumn("share", share(F.col("n"), F.col("total"), F.col("terms")))
-    used = shares.select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", "share")
-    unused = groups.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "source",
-                           F.lit(None).cast("string").alias("term"), share(F.lit(0), F.col("total"), F.col("terms")).alias("share"))
-    pairs = (used.unionByName(unused).groupBy("lang", "block")
-             .applyInArrow(divergences, "lang string, source string, item string, value long")
-             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
-
-    usual = share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    marked = (shares.join(langs, ["lang", "term"]).withColumn("usual", usual).where(F.col("share") > F.col("usual"))
-              .select("lang", "source", F.col("term").alias("item"),
-                      F.expr("(share - usual) * (share - usual) div usual").alias("value")))
-    return ranked(pairs, "pair").unionByName(ranked(marked, "term").where(F.col("rank") <= top_terms))
+    sizes = (counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total")))
+    langs = (docs.select("lang").distinct().join(sizes, "lang", "left").na.fill(0)
+             .withColumn("blocks", F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS)))
+    totals = (docs.select("lang", "source").distinct()
+              .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").na.fill(0)
+              .withColumn("term", F.lit(None).cast("string")).join(langs, "lang")
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    used = counts.join(langs, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks"))
+    found = stored(used.unionByName(totals).groupBy("lang", "block").applyInArrow(
+        lambda rows: compared(rows, top_terms), "lang string, source string, part string, item string, value long"), "divergences")
+    pairs = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    return ranked(pairs).unionByName(ranked(found.where("part = 'term'")).where(F.col("rank") <= top_terms))
