@@ -56,11 +56,14 @@ class ChunkIds(dict):
                         for i, part in enumerate(self.border.split(text)))
 
 
-def load_encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
-    """The byte-level vocabulary without its added tokens."""
+def read_ranks(tokenizer_dir: str) -> dict[bytes, int]:
+    """Tokens of the byte-level vocabulary, without its added ones, and their ids."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+def byte_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def added_tokens(tokenizer_dir: str) -> dict[str, int]:
@@ -75,7 +78,7 @@ def token_streams(docs: DataFrame, tokenizer_dir: str, end_id: int) -> DataFrame
     memory = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = worker_copy(memory, lambda: ChunkIds(load_encoder(tokenizer_dir), added_tokens(tokenizer_dir)))
+        ids = worker_copy(memory, lambda: ChunkIds(byte_encoder(read_ranks(tokenizer_dir)), added_tokens(tokenizer_dir)))
         part, at = TaskContext.get().partitionId(), 0
         end = array("H", [end_id]).tobytes()
         for batch in batches:

@@ -45,6 +45,7 @@ class PieceCoder:
         # The next shorter piece that starts a piece; a single character always does.
         self.shorter = {piece: next(piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids)
                         for piece in self.ids if len(piece) > 1}
+        self.reach = max(map(len, self.ids), default=1)
         self.unknown = model.unk_id()
         # Words merge on their own unless a piece has a space after another character.
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -74,8 +75,8 @@ class PieceCoder:
 
     def longest(self, word: str, at: int) -> str:
         """The longest piece that starts at ``at``, or a character outside the vocabulary."""
-        last, piece = next(self.matcher.iter_long(word, at), (0, ""))
-        return piece if last + 1 - len(piece) == at and piece else word[at]
+        last, piece = next(self.matcher.iter_long(word[at:at + self.reach]), (0, ""))
+        return piece if piece and last + 1 == len(piece) else word[at]
 
     def split(self, word: str) -> list[str]:
         """The pieces of one word."""

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import (fingerprints, languages, main_text, near_duplicates, nearest_vectors, packing, pieces, pseudonyms,
-                           repeated_lines, source_divergence)
+                           repeated_lines, source_divergence, token_alignment, web_archives)
+from matchmart.session import new_work_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,16 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and by which words."""
     return source_divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of the two vocabularies line up in every document."""
+    return token_alignment.alignment_digests(_table(spark, base_dir, "documents"), tokenizer_dir(),
+                                             f"{tokenizer_dir()}/piece_bpe_32k.model")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as web archives and read back from them."""
+    folder = new_work_dir(spark, "archives")
+    web_archives.write_archives(_table(spark, base_dir, "pages"), folder)
+    return web_archives.read_archives(spark, folder).drop("url", "payload")

@@ -137,9 +137,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200)
     """
     docs = labelled(docs)
     counts = stored(term_counts(docs, min_docs), "term-counts")
-    sizes = (counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total")))
-    langs = (docs.select("lang").distinct().join(sizes, "lang", "left").na.fill(0)
-             .withColumn("blocks", F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS)))
+    sizes = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
+    langs = stored(docs.select("lang").distinct().join(sizes, "lang", "left").na.fill(0)
+                   .withColumn("blocks", F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS)), "language-totals")
     totals = (docs.select("lang", "source").distinct()
               .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").na.fill(0)
               .withColumn("term", F.lit(None).cast("string")).join(langs, "lang")

@@ -1,7 +1,9 @@
 """Encoding, decoding and packing against the tokenizer libraries."""
 
+import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import sentencepiece
@@ -16,7 +18,7 @@ ALPHABET = "abthe ndé▁ \t\n\x00\x1c\xa0　日本😀́.,'s0123ﬁ<>/_-="
 def odd_texts():
     rng = random.Random(5)
     texts = ["".join(rng.choice(ALPHABET) for _ in range(rng.randrange(60))) for _ in range(800)]
-    return texts + [None, "", " ", "same", "same", "a" * 5000, "the cat " * 20_000, "-" * 999, "<|endoftext|> <s></s>",
+    return texts + [None, "", " ", "same", "same", "a" * 5000, "\U00020000" * 100_000, "the cat " * 20_000, "-" * 999, "<|endoftext|> <s></s>",
                     "one <|endoftext|>\n two<|endoftext|><|endoftext|>  <|endoftext| >"]
 
 
@@ -32,8 +34,16 @@ def test_pieces_equal_the_library(spark, tokenizer_dir):
     rows = {r.doc_id: (r.ids, r.decoded) for r in encoded(table(spark, texts), model).collect()}
     expected = {i: library.encode(t or "") for i, t in enumerate(texts)}
     assert rows == {i: (ids, library.decode(ids) if ids else "") for i, ids in expected.items()}
-    counts = {r.doc_id: r.n_tokens for r in encoding_digests(table(spark, texts), model).collect()}
-    assert counts == {i: len(ids) for i, ids in expected.items()}
+    digests = {r.doc_id: tuple(r)[1:] for r in encoding_digests(table(spark, texts), model).collect()}
+    assert digests == {i: (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                           hashlib.sha256((library.decode(ids) if ids else "").encode()).hexdigest()) for i, ids in expected.items()}
+
+
+def test_characters_outside_the_vocabulary(tokenizer_dir):
+    coder = PieceCoder(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    start = time.process_time()
+    assert len(coder.encode("\U00020000" * 100_000)) == 400_001
+    assert time.process_time() - start < 5
 
 
 def test_decoding_bytes_that_are_no_text(tokenizer_dir):
