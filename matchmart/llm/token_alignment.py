@@ -5,20 +5,15 @@ end.  Between two such cuts lies a group of tokens that stand for the same
 bytes.  The last tokens of a group are linked, and counting the links over the
 whole corpus tells which tokens of one vocabulary match those of the other.
 
-Words tokenise on their own in both vocabularies, so a task aligns each word
-once and remembers its groups.  The counts of the most frequent links, a fixed
-number of them, go to every task.  The rare rest is joined, and as no rare link
-has many occurrences, that join has no hot keys.
+The texts of a block are aligned together.  The counts of the most frequent
+links, a fixed number of them, go to every task.  The rare rest is joined, and as
+no rare link has many occurrences, that join has no hot keys.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,95 +25,97 @@ from pyspark.sql import types as T
 from matchmart.llm.packing import byte_encoder, read_ranks
 from matchmart.llm.storage import stored, worker_copy
 
-SPACE = "▁"
-#: Words whose groups a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Characters of text that a task aligns at once; bounds its memory.
+BLOCK = 1 << 20
 #: Links whose counts every task knows, 17 bytes each.
 FREQUENT = 500_000
 
 
-def shared_end(a_ends: list[int], b_ends: list[int], low: int, high: int) -> int | None:
-    """The token of A nearest to the middle of ``low`` to ``high - 1`` that ends together with one of B."""
-    middle = (low + high) // 2
-    for step in range(high - low + 1):
-        for i in middle - step, middle + step:
-            if low <= i < high and b_ends[bisect_left(b_ends, a_ends[i])] == a_ends[i]:
-                return i
-    return None
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For every interval the token of A nearest to the middle of ``low`` to ``high - 1`` that ends together with one of B, or -1."""
+    cuts, middle = np.full(len(low), -1), (low + high) // 2
+    step, left = 0, np.flatnonzero(low < high)
+    while len(left):
+        for at in middle[left] - step, middle[left] + step:
+            end = a_ends[np.clip(at, low[left], high[left])]
+            shared = (at >= low[left]) & (at < high[left]) & (b_ends[np.searchsorted(b_ends, end)] == end)
+            cuts[left[shared]] = at[shared]
+        step += 1
+        left = left[(cuts[left] < 0) & (step <= (high - low)[left] // 2 + 1)]
+    return cuts
 
 
-def last_tokens(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """The last token of A and of B in every group, in order.
+def last_tokens(a_ends: np.ndarray, b_ends: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The last token of A in every group, in order.
 
-    Both lists hold the end offsets of the tokens, and their last entries are
-    equal.  An interval is divided at the shared end nearest to its middle; an
-    interval without one is a group.
+    ``a_ends`` and ``b_ends`` are the end offsets of all tokens, ``low`` and
+    ``high`` the first and last token of A in every text.  All intervals are
+    divided at the shared end nearest to their middle until none has one inside;
+    what is left are the groups.
     """
-    found, intervals = [], [(0, len(a_ends) - 1)]
-    while intervals:
-        low, high = intervals.pop()
-        cut = shared_end(a_ends, b_ends, low, high)
-        if cut is None:
-            found.append((high, bisect_left(b_ends, a_ends[high])))
-        else:
-            intervals += [(cut + 1, high), (low, cut)]
-    return found
-
-
-class Groups(NamedTuple):
-    """``a1,a2|b1;a3|b2`` for the ids of every group, a 64-bit link for each, and the tokens on both sides."""
-
-    ids: str
-    links: bytes
-    n_a: int
-    n_b: int
-
-
-NONE = Groups("", b"", 0, 0)
+    found = [high[:0]]
+    while len(low):
+        cuts = shared_ends(a_ends, b_ends, low, high)
+        divided = cuts >= 0
+        found.append(high[~divided])
+        low, high, cuts = low[divided], high[divided], cuts[divided]
+        low, high = np.concatenate([low, cuts + 1]), np.concatenate([cuts, high])
+    return np.sort(np.concatenate(found))
 
 
 class Aligner:
-    """Tokenises texts with a byte-level vocabulary (A) and a merge-type SentencePiece model (B) and aligns them."""
+    """Tokenises texts with a byte-level vocabulary (A) and a SentencePiece model (B) and aligns them."""
 
     def __init__(self, tokenizer_dir: str, piece_file: str) -> None:
         ranks = read_ranks(tokenizer_dir)
-        self.a, self.a_bytes = byte_encoder(ranks), {i: token for token, i in ranks.items()}
-        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
-                        for i, p in enumerate(pieces)]
-        # A space after a visible character starts a new token, unless a piece runs across it.
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.border = re.compile("(?!)" if crossing else r"(?<=\S)(?= )")
-        self.known: dict[str, Groups | None] = {}
-
-    def word(self, word: str, b: list[int]) -> Groups | None:
-        """The groups of a text that starts with a space, given its tokens of B; None if the tokens don't add up to it."""
-        a = self.a(word)
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-            return None
-        last = last_tokens(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts))))
-        ids, i, j = [], 0, 0
-        for k, m in last:
-            ids.append(f"{','.join(map(str, a[i:k + 1]))}|{','.join(map(str, b[j:m + 1]))}")
-            i, j = k + 1, m + 1
-        return Groups(";".join(ids), array("q", [a[k] << 32 | b[m] for k, m in last]).tobytes(), len(a), len(b))
-
-    def text(self, text: str) -> Groups:
-        """The groups of a whole text behind a space; an empty text and one that the tokens change have none."""
-        if not text:
-            return NONE
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        words = self.border.split(f" {text}")
-        new = [word for word in set(words) if word not in self.known]
-        for word, b in zip(new, self.b.encode([word[1:] for word in new], num_threads=1)):
-            self.known[word] = self.word(word, b or [self.b.piece_to_id(SPACE)])
-        found = [self.known[word] for word in words]
-        if None in found:
-            return NONE
-        return Groups(";".join([g[0] for g in found]), b"".join([g[1] for g in found]), sum([g[2] for g in found]), sum([g[3] for g in found]))
+        self.a, self.b = byte_encoder(ranks), sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.b_bytes = {i: bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))}
+        self.a_lengths, self.b_lengths = (np.array([len(parts.get(i, b"")) for i in range(max(parts) + 1)])
+                                          for parts in (self.a_bytes, self.b_bytes))
+        self.size = max(len(self.a_lengths), len(self.b_lengths))
+        self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)], object)
+
+    def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Ids of both vocabularies for each text behind a space; none if the text is empty or they don't spell it out."""
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, whole = self.a(f" {text}"), f" {text}".encode()
+            same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == whole
+            yield (a, b) if text and same else ([], [])
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
+        """Token counts, groups and links of each text."""
+        ids = list(self.tokens(texts))
+        n_a, n_b = (np.array([len(pair[side]) for pair in ids]) for side in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(pair[side] for pair in ids), np.int64) for side in (0, 1))
+        a_ends, b_ends, stop = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]), np.cumsum(n_a)
+        last_a = last_tokens(a_ends, b_ends, (stop - n_a)[n_a > 0], stop[n_a > 0] - 1)
+        last_b = np.searchsorted(b_ends, a_ends[last_a])
+        links = a[last_a] << 32 | b[last_b]
+        # Each group's tokens of A, then its tokens of B, every one with the mark that follows it.
+        words = np.empty(len(a) + len(b), np.int64)
+        b_before, a_before = np.concatenate([[0], last_b + 1]), last_a + 1
+        words[np.arange(len(a)) + b_before[np.searchsorted(last_a, np.arange(len(a)))]] = a
+        words[np.arange(len(b)) + a_before[np.searchsorted(last_b, np.arange(len(b)))]] = b
+        words[last_a + b_before[:-1]] += self.size
+        words[last_b + a_before] += 2 * self.size
+        at, text_ends, link_ends = 0, np.cumsum(n_a + n_b), np.searchsorted(last_a, stop)
+        for i, end in enumerate(text_ends):
+            yield (int(n_a[i]), int(n_b[i]), "".join(self.names[words[at:end]])[:-1],
+                   links[link_ends[i - 1] if i else 0:link_ends[i]].tobytes())
+            at = end
+
+    def all(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
+        block, size = [], 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK:
+                yield from self.align(block)
+                block, size = [], 0
+        if block:
+            yield from self.align(block)
 
 
 def aligned(docs: DataFrame, tokenizer_dir: str, piece_file: str) -> DataFrame:
@@ -134,11 +131,9 @@ def aligned(docs: DataFrame, tokenizer_dir: str, piece_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_copy(memory, lambda: Aligner(tokenizer_dir, piece_file))
         for batch in batches:
-            rows = [aligner.text(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r.n_a for r in rows], pa.int64()), pa.array([r.n_b for r in rows], pa.int64()),
-                 pa.array([r.ids for r in rows], pa.string()), pa.array([r.links for r in rows], pa.binary())],
-                ["doc_id", "n_a", "n_b", "groups", "links"])
+            rows = list(aligner.all(batch.column(1).to_pylist()))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.string(), pa.binary()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, groups string, links binary")

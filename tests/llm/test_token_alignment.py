@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer, decoders
 
@@ -80,8 +81,11 @@ def test_rare_links_are_joined(spark, tokenizer_dir):
 def test_cuts_in_any_place():
     rng = random.Random(2)
     for _ in range(500):
-        a, b = ([*sorted(rng.sample(range(1, 40), rng.randrange(30))), 40] for _ in "ab")
-        assert last_tokens(a, b) == [(a.index(e), b.index(e)) for e in sorted({*a} & {*b})]
+        texts = [[[*sorted(rng.sample(range(1, 40), rng.randrange(30))), 40] for _ in "ab"] for _ in range(3)]
+        a, b = ([40 * i + end for i, text in enumerate(texts) for end in text[side]] for side in (0, 1))
+        high = np.cumsum([len(text[0]) for text in texts]) - 1
+        low = np.array([0, *high[:-1] + 1])
+        assert last_tokens(np.array(a), np.array(b), low, high).tolist() == [a.index(e) for e in sorted({*a} & {*b})]
 
 
 def test_no_documents(spark, tokenizer_dir):
