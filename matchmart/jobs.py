@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from matchmart.plans import (aliases, betting, bronze, diagnostics, football, history, incremental, marts, models,
                              odds, ratings, refresh)
-from matchmart.functions import ntz_literal
+from matchmart.functions import load_time, ntz_literal
 from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
 from matchmart.plans.relations import Relations
 from matchmart.session import new_work_dir
 from matchmart.sources import api_pages, landing, ndjson
+from matchmart.sources.store import RawStore
 from matchmart.sources.tables import RawTables
 from matchmart.sources.versioned import VersionedTable
 
@@ -314,6 +315,39 @@ def load_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return envelopes
 
 
+def rebuild_from_files(spark: SparkSession, files_dir: str, store: RawStore) -> DataFrame:
+    """Load the NDJSON files below ``files_dir`` that ``store`` lacks and compare closing odds with results.
+
+    Only the store's tables and lists are read afterwards.  Files with a malformed
+    line are logged and stay out.
+    """
+    files = store.load(ndjson.read_files(spark, files_dir))
+    rejected = files.where("malformed_lines > 0").count()
+    if rejected:
+        log.warning("%d files have malformed lines and were not loaded; see %s/loads", rejected, store.base_dir)
+    needed = {"stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_team_mapping", "int_matches_normalized",
+              "int_matches_with_odds", "fct_matches", "fct_match_vs_odds"}
+    return refresh.refresh_models(store, new_work_dir(spark, "rebuilt"), only=needed)["fct_match_vs_odds"]
+
+
+def load_odds_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the events of saved odds responses as one NDJSON file per run, load the files and return the raw table.
+
+    A run with a request that was never answered loads nothing and is logged.
+    """
+    work = new_work_dir(spark, "odds-responses")
+    responses = RawTables(spark, base_dir).table("odds_responses")
+    answers = materialise(api_pages.odds_answers(responses), f"{work}/answers")
+    for batch_id, unanswered in api_pages.unanswered_batches(answers).collect():
+        log.warning("run %s has %d unanswered requests and was not loaded", batch_id, unanswered)
+    lines = ndjson.odds_envelopes(api_pages.answered_events(responses, answers))
+    ndjson.write_files(lines.withColumn("landed_at", load_time()).withColumn("file", F.concat(F.lit("odds_"), "batch_id"))
+                       .withColumn("line_no", F.lit(0)), f"{work}/files")
+    store = RawStore(spark, f"{work}/raw")
+    store.load(ndjson.read_files(spark, f"{work}/files"))
+    return store.odds_raw
+
+
 def unwrap_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return api_pages.unwrap_api_pages(RawTables(spark, base_dir).api_pages)
 

@@ -24,6 +24,8 @@ ODDS_RAW = _struct(("batch_id", S), ("sport", S), ("event_date", D), ("loaded_at
 LANDING_LINES = _struct(("file_name", S), ("line_no", L), ("line", S), ("landed_at", TS))
 API_PAGES = _struct(("request_id", L), ("feed", S), ("competition", S), ("page", L),
                     ("fetched_at", TS), ("status_code", L), ("body", S))
+ODDS_RESPONSES = _struct(("request_id", L), ("batch_id", S), ("sport", S), ("event_date", D),
+                         ("fetched_at", TS), ("status_code", L), ("body", S))
 MAP_TEAMS = _struct(("football_api_name", S), ("odds_api_name", S))
 MAP_PARTICIPANTS = _struct(("participant_name_raw", S), ("participant_name_clean", S))
 
@@ -33,6 +35,7 @@ RAW_TABLES = {
     "odds_raw": ODDS_RAW,
     "landing_lines": LANDING_LINES,
     "api_pages": API_PAGES,
+    "odds_responses": ODDS_RESPONSES,
     "map_teams": MAP_TEAMS,
     "map_participants": MAP_PARTICIPANTS,
 }

@@ -35,8 +35,8 @@ RAW_COLUMNS = {
 
 
 def feed_of(file_name) -> F.Column:
-    """The feed folder of a landed file: ``landing/<feed>/...``."""
-    return F.regexp_extract(file_name, r"^(?:.*/)?landing/([^/]+)/", 1)
+    """The feed folder of a landed file: ``landing/<feed>/...`` or ``feed=<feed>/...``."""
+    return F.regexp_extract(file_name, r"^(?:.*/)?(?:landing/|feed=)([^/]+)/", 1)
 
 
 def batch_of(file_name) -> F.Column:
@@ -76,9 +76,11 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return file_status(lines).where(F.col("malformed_lines") > 0)
 
 
-def parse_envelopes(lines: DataFrame) -> DataFrame:
+def parse_envelopes(lines: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """One row per envelope of every file without a malformed line.
 
+    ``rejected`` names those files if they are known already.
+
     Each feed's envelope is parsed with its declared schema; the payload is
     kept as JSON text and the envelope's ``source`` is dropped.  Envelopes
     are parsed leniently because a rejected file's malformed line may be
@@ -86,7 +88,8 @@ def parse_envelopes(lines: DataFrame) -> DataFrame:
     them); every loaded line has already been checked to be a JSON object.
     """
     body = non_blank(lines).withColumn("feed", feed_of(F.col("file_name")))
-    good = body.join(rejected_files(lines).select("file_name"), "file_name", "left_anti")
+    rejected = rejected_files(lines) if rejected is None else rejected
+    good = body.join(rejected.select("file_name"), "file_name", "left_anti")
     parts = []
     for feed, schema in ENVELOPES.items():
         env = good.where(F.col("feed") == feed).withColumn("e", F.from_json("line", schema))
