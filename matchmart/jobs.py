@@ -14,13 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.plans import (aliases, betting, bronze, diagnostics, football, history, incremental, marts, models,
-                             odds, ratings, refresh)
+from matchmart.plans import (aliases, betting, bronze, diagnostics, features, football, history, incremental, marts, models,
+                             odds, ratings, refresh, staging)
 from matchmart.functions import load_time, ntz_literal
 from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
 from matchmart.plans.relations import Relations
-from matchmart.session import new_work_dir
+from matchmart.session import checkpoint_root, new_work_dir
 from matchmart.sources import api_pages, landing, ndjson
 from matchmart.sources.store import RawStore
 from matchmart.sources.tables import RawTables
@@ -161,6 +161,16 @@ def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     return football.head_to_head(relations(spark, base_dir).stg_matches)
 
 
+def head_to_head_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return football.head_to_head(relations(spark, base_dir).stg_matches, ("competition", "season"))
+
+
+def plan_backfill_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = relations(spark, base_dir)
+    newest = bronze.newest(r.raw.matches_raw, "loaded_at")
+    return football.plan_backfill_requests(r.stg_matches, newest and newest.date())
+
+
 def home_advantage_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
     return football.home_advantage_by_competition(relations(spark, base_dir).stg_matches)
 
@@ -284,6 +294,34 @@ def match_event_link_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return odds.match_event_link_coverage(r.stg_matches, r.int_matches_with_odds)
 
 
+# --- one event per match ------------------------------------------------------------
+
+def linked_matches(raw: RawTables, work: str) -> dict[str, DataFrame]:
+    """The stored staging relations and, as ``links``, the one odds event of every match."""
+    checkpoint_root(raw.spark)
+    built = refresh.refresh_models(raw, work, only={"stg_matches", "stg_odds_events", "int_team_mapping", "int_matches_normalized",
+                                                    "int_matches_with_odds"})
+    built["links"] = materialise(features.match_event_one_to_one(built["stg_matches"], built["int_matches_with_odds"]), f"{work}/links")
+    return built
+
+
+def match_event_one_to_one(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linked_matches(RawTables(spark, base_dir), new_work_dir(spark, "links"))["links"]
+
+
+def pre_match_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables(spark, base_dir)
+    built = linked_matches(raw, new_work_dir(spark, "features"))
+    prices = odds.odds_as_of_kickoff(staging.odds_price_snapshots(raw.odds_raw), built["stg_odds_events"])
+    return features.pre_match_features(raw.matches_raw, built["stg_matches"], built["links"], built["stg_odds_events"], prices)
+
+
+def feed_score_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables(spark, base_dir)
+    built = linked_matches(raw, new_work_dir(spark, "scores"))
+    return features.feed_score_disagreements(built["stg_matches"], built["links"], raw.odds_raw)
+
+
 # --- closing odds against results -------------------------------------------------
 
 def favourite_calibration(spark: SparkSession, base_dir: str) -> DataFrame:

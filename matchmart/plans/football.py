@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,19 +49,20 @@ def league_standings(stg_matches: DataFrame) -> DataFrame:
                         F.row_number().over(w).cast("int").alias("position"))
 
 
-def head_to_head(stg_matches: DataFrame) -> DataFrame:
-    """All-time record of every pair of teams that met, smaller id first."""
+def head_to_head(stg_matches: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Record of every pair of teams that met, smaller id first: all-time, or ``within`` each competition, season or both."""
     m = finished_with_scores(stg_matches).where(
         F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
         & (F.col("home_team_id") != F.col("away_team_id")))
     home_is_a = F.col("home_team_id") < F.col("away_team_id")
     a_goals = F.when(home_is_a, F.col("home_score")).otherwise(F.col("away_score"))
     b_goals = F.when(home_is_a, F.col("away_score")).otherwise(F.col("home_score"))
-    pairs = m.select(
+    pairs = m.withColumn("season", season_start_year("match_at_utc")).select(
+        *within,
         F.least("home_team_id", "away_team_id").alias("team_a"),
         F.greatest("home_team_id", "away_team_id").alias("team_b"),
         a_goals.alias("a_goals"), b_goals.alias("b_goals"), "match_at_utc")
-    return pairs.groupBy("team_a", "team_b").agg(
+    return pairs.groupBy(*within, "team_a", "team_b").agg(
         F.count(F.lit(1)).alias("meetings"),
         F.count_if(F.col("a_goals") > F.col("b_goals")).alias("a_wins"),
         F.count_if(F.col("b_goals") > F.col("a_goals")).alias("b_wins"),
@@ -163,3 +166,20 @@ def team_rest_days(stg_matches: DataFrame, short_rest_days: float = 4.0) -> Data
         F.avg(F.when(short, F.col("points").cast("double"))).alias("points_after_short_rest"),
         F.avg(F.when(longer, F.col("points").cast("double"))).alias("points_after_longer_rest"),
     )
+
+
+def plan_backfill_requests(stg_matches: DataFrame, loaded_until: date | None) -> DataFrame:
+    """The fixture requests that would settle past matches: one per competition and run of days in a row.
+
+    A match before ``loaded_until``, the day of the newest load, is unsettled unless it
+    was cancelled or finished with both scores.  The next daily run fetches that day again itself.
+    """
+    day = F.to_date("match_at_utc")
+    settled = (F.col("match_status") == "CANCELLED") | ((F.col("match_status") == "FINISHED") & F.col("home_score").isNotNull()
+                                                        & F.col("away_score").isNotNull())
+    days = (stg_matches.where((day < F.lit(loaded_until)) & ~F.coalesce(settled, F.lit(False)))
+            .groupBy("competition", day.alias("day")).agg(F.count("*").alias("matches")))
+    # Days in a row are equally far from their position among the competition's days.
+    position = F.row_number().over(Window.partitionBy("competition").orderBy("day"))
+    return (days.withColumn("run", F.date_sub("day", position)).groupBy("competition", "run")
+            .agg(F.min("day").alias("date_from"), F.max("day").alias("date_to"), F.sum("matches").alias("matches")).drop("run"))
