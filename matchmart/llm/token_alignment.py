@@ -26,7 +26,7 @@ from matchmart.llm.packing import byte_encoder, read_ranks
 from matchmart.llm.storage import stored, worker_copy
 
 #: Characters of text that a task aligns at once; bounds its memory.
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 #: Links whose counts every task knows, 17 bytes each.
 FREQUENT = 500_000
 
@@ -69,20 +69,18 @@ class Aligner:
     def __init__(self, tokenizer_dir: str, piece_file: str) -> None:
         ranks = read_ranks(tokenizer_dir)
         self.a, self.b = byte_encoder(ranks), sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        self.a_bytes = {i: token for token, i in ranks.items()}
-        self.b_bytes = {i: bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))}
-        self.a_lengths, self.b_lengths = (np.array([len(parts.get(i, b"")) for i in range(max(parts) + 1)])
-                                          for parts in (self.a_bytes, self.b_bytes))
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_lengths, self.b_lengths = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(part) for part in self.b_bytes])
+        self.a_lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.size = max(len(self.a_lengths), len(self.b_lengths))
         self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)], object)
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both vocabularies for each text behind a space; none if the text is empty or they don't spell it out."""
+        """Ids of both vocabularies for each text behind a space; none if the text is empty or B doesn't spell it out (A always does)."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a, whole = self.a(f" {text}"), f" {text}".encode()
-            same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == whole
-            yield (a, b) if text and same else ([], [])
+            whole = f" {text}"
+            yield (self.a(whole), b) if text and b"".join(map(self.b_bytes.__getitem__, b)) == whole.encode() else ([], [])
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """Token counts, groups and links of each text."""
@@ -96,8 +94,8 @@ class Aligner:
         # Each group's tokens of A, then its tokens of B, every one with the mark that follows it.
         words = np.empty(len(a) + len(b), np.int64)
         b_before, a_before = np.concatenate([[0], last_b + 1]), last_a + 1
-        words[np.arange(len(a)) + b_before[np.searchsorted(last_a, np.arange(len(a)))]] = a
-        words[np.arange(len(b)) + a_before[np.searchsorted(last_b, np.arange(len(b)))]] = b
+        words[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(last_a, prepend=-1))] = a
+        words[np.arange(len(b)) + np.repeat(a_before, np.diff(last_b, prepend=-1))] = b
         words[last_a + b_before[:-1]] += self.size
         words[last_b + a_before] += 2 * self.size
         at, text_ends, link_ends = 0, np.cumsum(n_a + n_b), np.searchsorted(last_a, stop)
@@ -106,16 +104,18 @@ class Aligner:
                    links[link_ends[i - 1] if i else 0:link_ends[i]].tobytes())
             at = end
 
-    def all(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
-        block, size = [], 0
-        for text in texts:
-            block.append(text or "")
-            size += len(block[-1])
-            if size >= BLOCK:
-                yield from self.align(block)
-                block, size = [], 0
-        if block:
-            yield from self.align(block)
+
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Where each block of texts starts, and its texts."""
+    start, block, size = 0, [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK:
+            yield start, block
+            start, block, size = start + len(block), [], 0
+    if block:
+        yield start, block
 
 
 def aligned(docs: DataFrame, tokenizer_dir: str, piece_file: str) -> DataFrame:
@@ -131,9 +131,10 @@ def aligned(docs: DataFrame, tokenizer_dir: str, piece_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_copy(memory, lambda: Aligner(tokenizer_dir, piece_file))
         for batch in batches:
-            rows = list(aligner.all(batch.column(1).to_pylist()))
-            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.string(), pa.binary()])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_a", "n_b", "groups", "links"])
+            for start, texts in blocks(batch.column(1)):
+                rows = list(aligner.align(texts))
+                columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.string(), pa.binary()])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), *columns], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, groups string, links binary")
