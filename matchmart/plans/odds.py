@@ -20,6 +20,7 @@ def price_movements(price_snapshots: DataFrame) -> DataFrame:
     """
     rows = price_snapshots.where(F.col("price_id").isNotNull() & F.col("odds_price").isNotNull())
     per_batch = rows.groupBy("price_id", "batch_id").agg(
+        F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("loaded_at"),
         F.max_by("odds_price", "loaded_at").alias("batch_price"),
         F.min("odds_price").alias("lo"), F.max("odds_price").alias("hi"),
@@ -28,7 +29,7 @@ def price_movements(price_snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("price_id").orderBy("loaded_at", "batch_id")
     seq = per_batch.withColumn("_prev", F.lag("batch_price").over(w))
     return seq.groupBy("price_id").agg(
-        F.min_by("first_price", F.struct("loaded_at", "batch_id")).alias("opening_price"),
+        F.min_by("first_price", F.struct("first_loaded_at", "batch_id")).alias("opening_price"),
         F.max_by("batch_price", F.struct("loaded_at", "batch_id")).alias("latest_price"),
         F.min("lo").alias("min_price"),
         F.max("hi").alias("max_price"),

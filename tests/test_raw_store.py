@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 
 from matchmart import jobs
+from matchmart.plans.odds import price_movements
 from matchmart.sources import ndjson
 from matchmart.sources.seeds import read_seed_csv, write_seed_csv
 from matchmart.sources.store import RawStore
@@ -70,3 +71,12 @@ def test_odds_responses_load_whole_runs(spark, tmp_path):
     assert all(r.loaded_at and r.event_date == day for r in loaded)
     assert sorted((r.batch_id, r.sport, json.loads(r.data)["event_id"]) for r in loaded) == [
         ("run1", "1", "first"), ("run3", "1", "é"), ("run3", "1", "é")]
+
+
+def test_the_opening_price_is_that_of_the_first_load(spark):
+    def at(day):
+        return datetime(2025, 6, day)
+
+    quotes = [("p", "late", at(1), 10), ("p", "other", at(3), 20), ("p", "late", at(5), 30)]
+    rows = spark.createDataFrame(quotes, "price_id string, batch_id string, loaded_at timestamp_ntz, odds_price long")
+    assert [(r.opening_price, r.latest_price, r.batches) for r in price_movements(rows).collect()] == [(10, 30, 2)]
