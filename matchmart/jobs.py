@@ -22,6 +22,8 @@ from matchmart.plans.refresh import materialise
 from matchmart.plans.relations import Relations
 from matchmart.session import checkpoint_root, new_work_dir
 from matchmart.sources import api_pages, landing, ndjson
+from matchmart.sources.buckets import BucketedTable
+from matchmart.sources.seeds import read_seed_csv, write_seed_csv
 from matchmart.sources.store import RawStore
 from matchmart.sources.tables import RawTables
 from matchmart.sources.versioned import VersionedTable
@@ -416,7 +418,7 @@ def compact_bronze_replays(spark: SparkSession, base_dir: str) -> DataFrame:
 def fct_matches_incremental(spark: SparkSession, base_dir: str, cutoff_batch: str | None = None) -> DataFrame:
     """Full build from batches before the cut-off, then an incremental merge of later loads."""
     raw = RawTables(spark, base_dir)
-    target = VersionedTable(spark, new_work_dir(spark, "fct_matches_incremental"))
+    target = BucketedTable(spark, new_work_dir(spark, "fct_matches_incremental"), ["match_id"])
     return incremental.incremental_match_facts(raw, target, cutoff_batch)
 
 
@@ -450,6 +452,21 @@ def alias_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return aliases.alias_clusters(raw.matches_raw, raw.teams_raw, raw.odds_raw, raw.map_teams)
 
 
+def extend_alias_list(spark: SparkSession, base_dir: str, min_confidence: int = 95) -> DataFrame:
+    """Write the alias list with all confident proposals added, and report what each new alias links.
+
+    The new list is a headed CSV file; the rows it had stay as they were.
+    """
+    raw, out = RawTables(spark, base_dir), new_work_dir(spark, "alias-list")
+    built = refresh.refresh_models(raw, f"{out}/models", only={"stg_matches", "stg_teams", "stg_odds_events",
+                                                               "diag_missing_team_mappings"})
+    added = refresh.materialise(aliases.accepted_aliases(built["diag_missing_team_mappings"], raw.map_teams, min_confidence),
+                                f"{out}/added")
+    write_seed_csv(raw.map_teams.unionByName(added.drop("confidence")), f"{out}/map_teams")
+    extended = read_seed_csv(spark, f"{out}/map_teams", "map_teams")
+    return aliases.alias_effect(added, raw.map_teams, extended, built["stg_matches"], built["stg_odds_events"])
+
+
 def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files, append them, update the fact, rebuild models and check them."""
     return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))

@@ -1,4 +1,4 @@
-"""Clusters of team spellings believed to name one club."""
+"""Spellings of one club: clusters of names, and an alias list that grows by confident proposals."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from matchmart import schemas
 from matchmart.functions import json_long
 from matchmart.operators.graph import connected_components
 from matchmart.operators.nested import explode_present, parse_payload
+from matchmart.plans.intermediate import int_matches_normalized, int_matches_with_odds
 from matchmart.plans.staging import typed_matches, typed_teams
 
 
@@ -49,3 +50,37 @@ def alias_clusters(matches_raw: DataFrame, teams_raw: DataFrame, odds_raw: DataF
         F.expr("substring(id, 3)").alias("name"), F.col("component").alias("cluster"))
     sizes = named.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return named.join(sizes, "cluster").select("name", "cluster", "cluster_size")
+
+
+def accepted_aliases(proposals: DataFrame, map_teams: DataFrame, min_confidence: int = 95) -> DataFrame:
+    """The proposed aliases that can join the list: ``football_api_name, odds_api_name, confidence``.
+
+    ``proposals`` are rows of ``diag_missing_team_mappings``.  The list holds one
+    name per club, so clubs it has already are left out, and of several names for
+    one club the most confident is taken (of equal ones the smallest).
+    """
+    confident = (proposals.where((F.col("confidence") >= min_confidence) & (F.col("odds_api_name") != ""))
+                 .withColumnRenamed("proposed_football_api_name", "football_api_name")
+                 .join(map_teams.select("football_api_name"), "football_api_name", "left_anti"))
+    best = F.min(F.struct((-F.col("confidence")).alias("order"), "odds_api_name", "confidence")).alias("best")
+    return (confident.groupBy("football_api_name").agg(best)
+            .select("football_api_name", "best.odds_api_name", "best.confidence"))
+
+
+def alias_effect(added: DataFrame, map_teams: DataFrame, extended: DataFrame, stg_matches: DataFrame,
+                 stg_odds_events: DataFrame) -> DataFrame:
+    """The ``added`` aliases with the matches of their club, and how many of these link
+    to an odds event with the list as it was and as it is now."""
+    # one event per pair of names, so that a match stays one row however often the two teams met
+    events = (stg_odds_events.dropDuplicates(["home_team_name", "away_team_name"])
+              .withColumn("odds_event_id", F.lit(1)))
+    clubs = F.array_distinct(F.array("home_team_name", "away_team_name"))
+    rows = (stg_matches.select("home_team_name", "away_team_name", F.explode(clubs).alias("football_api_name"))
+            .join(added.select("football_api_name"), "football_api_name"))
+    for linked, aliases in (("linked_before", map_teams), ("linked_after", extended)):
+        found = int_matches_with_odds(int_matches_normalized(rows, aliases), aliases, events)
+        rows = found.select(*rows.columns, F.col("odds_event_id").isNotNull().alias(linked))
+    counts = rows.groupBy("football_api_name").agg(F.count(F.lit(1)).alias("matches"),
+                                                   F.count_if("linked_before").alias("linked_before"),
+                                                   F.count_if("linked_after").alias("linked_after"))
+    return added.join(counts, "football_api_name", "left").fillna(0, ["matches", "linked_before", "linked_after"])

@@ -13,6 +13,7 @@ from matchmart import schemas
 from matchmart.plans.incremental import update_match_facts
 from matchmart.plans.refresh import checks_over, materialise, refresh_models
 from matchmart.sources import landing
+from matchmart.sources.buckets import BucketedTable
 from matchmart.sources.tables import RawTables
 from matchmart.sources.versioned import VersionedTable
 
@@ -48,7 +49,7 @@ def daily_ingest_and_refresh(raw: RawTables, work_dir: str, fact_table: Versione
     appended = landing.append_raw(envelopes, f"{work}/raw")
     today = ExtendedRawTables(spark, raw.base_dir, f"{work}/raw", appended)
 
-    facts = fact_table or VersionedTable(spark, f"{work}/fct_matches")
+    facts = fact_table or BucketedTable(spark, f"{work}/fct_matches", ["match_id"])
     if not facts.exists():
         update_match_facts(facts, raw)
     update_match_facts(facts, today)

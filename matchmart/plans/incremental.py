@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions import ntz_literal
-from matchmart.operators.incremental import upsert_by_key
 from matchmart.plans import intermediate, marts, staging
 from matchmart.plans.bronze import newest, rows_since
 from matchmart.plans.history import merge_team_history, team_history_scd2, team_snapshots
@@ -37,7 +36,7 @@ def update_match_facts(target: VersionedTable, raw: RawTables, matches_raw: Data
     current = target.read()
     watermark = newest(current, "loaded_at")
     delta = match_facts_from(rows_since(matches_raw, watermark), raw)
-    return target.publish(upsert_by_key(current, delta, ["match_id"]))
+    return target.merge(delta, ["match_id"])
 
 
 def incremental_match_facts(raw: RawTables, target: VersionedTable, cutoff_batch: str | None = None) -> DataFrame:

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchmart.operators.incremental import upsert_by_key
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -89,6 +92,10 @@ class VersionedTable:
         writer.parquet(path)
         return self._commit(path, "parquet", tag)
 
+    def merge(self, delta: DataFrame, keys: Sequence[str]) -> int:
+        """Publish the table with the rows of all keys in ``delta`` replaced by those of ``delta``."""
+        return self.publish(upsert_by_key(self.read(), delta, keys))
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root.rstrip("/"), name)

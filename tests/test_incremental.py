@@ -14,6 +14,7 @@ from matchmart.plans.history import team_history_scd2
 from matchmart.plans.reference_sql import reference_sql
 from matchmart.session import new_work_dir
 from matchmart.sources.tables import RawTables
+from matchmart.sources.buckets import BucketedTable
 from matchmart.sources.versioned import VersionedTable
 from tests.compare import TABLES, rows_of
 from tests.conftest import data_root
@@ -30,12 +31,16 @@ def facts_over(folder: str, where: str):
     return con.execute(reference_sql("fct_matches")).df()
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_incremental_fact_equals_stated_merge(spark, name):
+def bucketed(spark, folder):
+    return BucketedTable(spark, folder, ["match_id"], buckets=8)
+
+
+@pytest.mark.parametrize("name, new_table", [("sf0.01", VersionedTable), ("sf0.01", bucketed), ("odd", bucketed)])
+def test_incremental_fact_equals_stated_merge(spark, name, new_table):
     base = os.path.join(data_root(), name)
     raw = RawTables(spark, base)
     cutoff = raw.matches_raw.agg(F.max("batch_id")).first()[0]
-    target = VersionedTable(spark, new_work_dir(spark, "test-facts"))
+    target = new_table(spark, new_work_dir(spark, "test-facts"))
     update_match_facts(target, raw, raw.matches_raw.where(F.col("batch_id") < cutoff))
     first = target.read()
     watermark = first.agg(F.max("loaded_at")).first()[0]
@@ -58,7 +63,7 @@ def test_incremental_fact_equals_stated_merge(spark, name):
 def test_empty_stored_fact_takes_no_rows(spark):
     base = os.path.join(data_root(), "sf0.01")
     raw = RawTables(spark, base)
-    target = VersionedTable(spark, new_work_dir(spark, "test-empty"))
+    target = bucketed(spark, new_work_dir(spark, "test-empty"))
     update_match_facts(target, raw, raw.matches_raw.where(F.lit(False)))
     update_match_facts(target, raw)
     assert target.read().count() == 0
