@@ -19,7 +19,7 @@ from matchmart.plans import (aliases, betting, bronze, diagnostics, features, fo
 from matchmart.functions import load_time, ntz_literal
 from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
-from matchmart.plans.relations import Relations
+from matchmart.plans.relations import Relations, StoredRelations
 from matchmart.session import checkpoint_root, new_work_dir
 from matchmart.sources import api_pages, landing, ndjson
 from matchmart.sources.buckets import BucketedTable
@@ -36,6 +36,10 @@ def relations(spark: SparkSession, base_dir: str) -> Relations:
     return Relations(RawTables(spark, base_dir))
 
 
+def stored_relations(spark: SparkSession, base_dir: str) -> StoredRelations:
+    return StoredRelations(RawTables(spark, base_dir), new_work_dir(spark, "relations"))
+
+
 # --- staging and intermediate -------------------------------------------------
 
 def stg_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def closing_price_by_participant(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def fct_match_vs_odds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return relations(spark, base_dir).fct_match_vs_odds
+    return stored_relations(spark, base_dir).fct_match_vs_odds
 
 
 def dim_team(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,19 +331,19 @@ def feed_score_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- closing odds against results -------------------------------------------------
 
 def favourite_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
-    return betting.favourite_calibration(relations(spark, base_dir).fct_match_vs_odds)
+    return betting.favourite_calibration(stored_relations(spark, base_dir).fct_match_vs_odds)
 
 
 def market_accuracy_by_competition(spark: SparkSession, base_dir: str) -> DataFrame:
-    return betting.market_accuracy_by_competition(relations(spark, base_dir).fct_match_vs_odds)
+    return betting.market_accuracy_by_competition(stored_relations(spark, base_dir).fct_match_vs_odds)
 
 
 def favourite_flat_stake_roi(spark: SparkSession, base_dir: str) -> DataFrame:
-    return betting.favourite_flat_stake_roi(relations(spark, base_dir).fct_match_vs_odds)
+    return betting.favourite_flat_stake_roi(stored_relations(spark, base_dir).fct_match_vs_odds)
 
 
 def biggest_upsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return betting.biggest_upsets(relations(spark, base_dir).fct_match_vs_odds)
+    return betting.biggest_upsets(stored_relations(spark, base_dir).fct_match_vs_odds)
 
 
 # --- ingestion and maintenance ------------------------------------------------------
@@ -444,7 +448,7 @@ def goal_rate_model(spark: SparkSession, base_dir: str, split: str = "2025-01-01
 
 
 def outcome_classifier(spark: SparkSession, base_dir: str, split: str = "2025-01-01") -> DataFrame:
-    return models.outcome_classifier(relations(spark, base_dir).fct_match_vs_odds, split)
+    return models.outcome_classifier(stored_relations(spark, base_dir).fct_match_vs_odds, split)
 
 
 def alias_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,6 +471,12 @@ def extend_alias_list(spark: SparkSession, base_dir: str, min_confidence: int =
     return aliases.alias_effect(added, raw.map_teams, extended, built["stg_matches"], built["stg_odds_events"])
 
 
+def identify_teams_by_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which club each odds-feed team is, from shared kickoffs instead of spelling."""
+    r = stored_relations(spark, base_dir)
+    return aliases.teams_by_schedule(r.stg_matches, r.stg_odds_events, r.raw.odds_raw, r.int_matches_with_odds)
+
+
 def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files, append them, update the fact, rebuild models and check them."""
     return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))

@@ -1,8 +1,9 @@
-"""Spellings of one club: clusters of names, and an alias list that grows by confident proposals."""
+"""Which names and ids mean one club: clusters of spellings, an alias list that grows by
+confident proposals, and teams known by the kickoffs they share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart import schemas
@@ -84,3 +85,41 @@ def alias_effect(added: DataFrame, map_teams: DataFrame, extended: DataFrame, st
                                                    F.count_if("linked_before").alias("linked_before"),
                                                    F.count_if("linked_after").alias("linked_after"))
     return added.join(counts, "football_api_name", "left").fillna(0, ["matches", "linked_before", "linked_after"])
+
+
+def teams_by_schedule(stg_matches: DataFrame, stg_odds_events: DataFrame, odds_raw: DataFrame,
+                      matches_with_odds: DataFrame) -> DataFrame:
+    """For every odds-feed team the fixture-feed club that kicks off with it most often.
+
+    A match and an event meet when competition and kickoff are the same; their home
+    teams and their away teams are then paired.  A team's own club is there every
+    time, other clubs only by chance, so ``shared`` far above ``runner_up_shared``
+    is a sure sign.  ``linked_by_name`` counts the shared meetings that the names
+    link as well: where it is lower, the alias list lacks a spelling.
+    """
+    events = stg_odds_events.where(F.col("odds_event_id").isNotNull())
+    sides = F.array_compact(F.array_distinct(F.array("home_team_odds_id", "away_team_odds_id")))
+    teams = (events.select(F.explode(sides).alias("odds_team_id")).groupBy("odds_team_id")
+             .agg(F.count(F.lit(1)).alias("events")))
+
+    competitions = odds_raw.select(parse_payload("data", schemas.ODDS_HEADER)["event_id"].alias("odds_event_id"),
+                                   F.col("sport").alias("competition")).distinct()
+    kickoffs = (events.join(competitions, "odds_event_id")
+                .select("odds_event_id", "competition", F.col("event_at_utc").alias("match_at_utc"),
+                        "home_team_odds_id", "away_team_odds_id"))
+    links = matches_with_odds.select("match_id", "odds_event_id", F.lit(1).alias("linked")).distinct()
+    pairs = F.array_distinct(F.array(*(F.struct(F.col(f"{side}_team_odds_id").alias("odds_team_id"),
+                                                F.col(f"{side}_team_id").alias("team_id")) for side in ("home", "away"))))
+    paired = (stg_matches.where(F.col("match_id").isNotNull()).join(kickoffs, ["competition", "match_at_utc"])
+              .join(links, ["match_id", "odds_event_id"], "left").select(F.inline(pairs), "linked")
+              .where(F.col("odds_team_id").isNotNull() & F.col("team_id").isNotNull())
+              .groupBy("odds_team_id", "team_id").agg(F.count(F.lit(1)).alias("shared"), F.count("linked").alias("linked")))
+
+    best_first = Window.partitionBy("odds_team_id").orderBy(F.desc("shared"), "team_id")
+    first, second = F.col("place") == 1, F.col("place") == 2
+    best = (paired.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= 2).groupBy("odds_team_id")
+            .agg(F.max(F.when(first, F.col("team_id"))).alias("team_id"),
+                 F.max(F.when(first, F.col("shared"))).alias("shared"),
+                 F.max(F.when(second, F.col("shared"))).alias("runner_up_shared"),
+                 F.max(F.when(first, F.col("linked"))).alias("linked_by_name")))
+    return teams.join(best, "odds_team_id", "left").fillna(0, ["shared", "runner_up_shared", "linked_by_name"])

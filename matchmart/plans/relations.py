@@ -7,11 +7,14 @@ end.  ``refresh`` in :mod:`matchmart.plans.refresh` materialises them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchmart.plans import intermediate, marts, staging
+from matchmart.plans.refresh import materialise
 from matchmart.sources.tables import RawTables
 
 
@@ -90,3 +93,45 @@ class Relations:
     @cached_property
     def dim_competition(self) -> DataFrame:
         return marts.dim_competition(self.stg_matches)
+
+
+class StoredRelations(Relations):
+    """The same relations, for marts that use the odds and the linked matches several times.
+
+    These are written below ``folder`` when first needed, so every payload is
+    parsed once, whatever filters the joins above derive.
+    """
+
+    def __init__(self, raw: RawTables, folder: str):
+        super().__init__(raw)
+        self.folder = folder
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return materialise(df, f"{self.folder}/{name}")
+
+    @cached_property
+    def stg_matches(self) -> DataFrame:
+        return self._stored("stg_matches", super().stg_matches)
+
+    @cached_property
+    def stg_odds_events(self) -> DataFrame:
+        return self._stored("stg_odds_events", super().stg_odds_events)
+
+    @cached_property
+    def int_matches_with_odds(self) -> DataFrame:
+        return self._stored("int_matches_with_odds", super().int_matches_with_odds)
+
+    @cached_property
+    def closed_prices(self) -> DataFrame:
+        """The closed moneyline prices, with the columns that the closing odds are made of."""
+        lines = self.stg_odds_market_lines.where((F.col("market_id") == marts.MONEYLINE_MARKET_ID)
+                                                 & F.col("odds_closed_at").isNotNull())
+        return self._stored("closed_prices", lines.select("odds_event_id", "market_id", "participant_name", "odds_price",
+                                                          "odds_closed_at"))
+
+    @cached_property
+    def fct_match_vs_odds(self) -> DataFrame:
+        independent = ["closed_prices", "stg_odds_events", "stg_matches"]
+        with ThreadPoolExecutor(len(independent)) as jobs:  # Spark runs them side by side
+            list(jobs.map(lambda name: getattr(self, name), independent))
+        return marts.fct_match_vs_odds(self.fct_matches, self.int_matches_with_odds, self.stg_odds_events, self.closed_prices)
