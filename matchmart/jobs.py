@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.plans import (aliases, betting, bronze, diagnostics, features, football, history, incremental, marts, models,
-                             odds, ratings, refresh, staging)
+                             odds, ratings, refresh, staging, withdrawal)
 from matchmart.functions import load_time, ntz_literal
 from matchmart.plans import daily
 from matchmart.plans.refresh import materialise
@@ -477,6 +477,15 @@ def identify_teams_by_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     return aliases.teams_by_schedule(r.stg_matches, r.stg_odds_events, r.raw.odds_raw, r.int_matches_with_odds)
 
 
+def withdraw_batch(spark: SparkSession, base_dir: str, batch_id: str | None = None) -> DataFrame:
+    """Take a faulty run (default: the newest) out of the raw tables, rebuild all models and report the changed matches."""
+    raw, out = RawTables(spark, base_dir), new_work_dir(spark, "withdrawal")
+    batch_id = batch_id or bronze.newest(raw.matches_raw, "batch_id")
+    runs = withdrawal.RunTables(raw, f"{out}/raw")
+    runs.store()
+    return withdrawal.withdraw(runs, batch_id, f"{out}/models")
+
+
 def daily_ingest_and_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files, append them, update the fact, rebuild models and check them."""
     return daily.daily_ingest_and_refresh(RawTables(spark, base_dir), new_work_dir(spark, "daily"))

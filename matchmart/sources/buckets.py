@@ -12,11 +12,11 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchmart.operators.incremental import upsert_by_key
+from matchmart.operators.incremental import upsert_by_key, without_keys
 from matchmart.sources.versioned import VersionedTable
 
 BUCKET = "_bucket"
@@ -35,10 +35,13 @@ class BucketedTable(VersionedTable):
         super().__init__(spark, root)
         self.keys, self.buckets = list(keys), buckets
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
     def _write(self, df: DataFrame) -> dict[int, str]:
         """Write ``df`` by bucket and return the folder of every bucket that has rows."""
         path = f"{self.root}/rows-{uuid.uuid4().hex}"
-        dealt = df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        dealt = df.withColumn(BUCKET, self._bucket())
         # gathers each bucket into few files, and splits a bucket that is far larger than the rest
         dealt.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
         found = self.spark.read.schema(dealt.schema).parquet(path).select(BUCKET).distinct().collect()
@@ -90,3 +93,13 @@ class BucketedTable(VersionedTable):
                                    self._rows([new[b] for b in touched], schema), self.keys)
             new |= self._write(merged)
         return self._list(folders | new, schema, None)
+
+    def remove(self, gone: DataFrame) -> int:
+        """Delete the rows of all keys in ``gone``, rewriting only the buckets these keys fall into."""
+        folders, schema = self.folders()
+        gone = gone.select(*(F.col(k).cast(schema[k].dataType) for k in self.keys))
+        touched = [b for (b,) in gone.select(self._bucket()).distinct().collect() if b in folders]
+        if not touched:
+            return self.current()["version"]
+        kept = self._write(without_keys(self._rows([folders[b] for b in touched], schema), gone, self.keys))
+        return self._list({b: f for b, f in folders.items() if b not in touched} | kept, schema, None)
