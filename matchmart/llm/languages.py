@@ -25,7 +25,12 @@ BYTE_SIZE, FILTERS = 8, 12
 #: Label of texts without any letter.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and the few numbers such as ½ that are not digits.
+_LETTER = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    return any(any(map(str.isalpha, found.group())) for found in _LETTER.finditer(text))
 
 
 @dataclass
@@ -128,8 +133,9 @@ def with_language(docs: DataFrame, net: Network) -> DataFrame:
 
     A NULL text, or one without a letter, is :data:`UNDETERMINED` with score 0;
     only those have that score.
-    All rows and columns stay.
+    All rows and columns stay, but columns of these two names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +143,7 @@ def with_language(docs: DataFrame, net: Network) -> DataFrame:
         for batch in batches:
             names, scores = [], []
             for text in batch.column(batch.schema.names.index("text")).to_pylist():
-                if text is None or not _LETTER.search(text):
+                if text is None or not has_letter(text):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

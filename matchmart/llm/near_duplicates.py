@@ -227,4 +227,4 @@ def deduplicated(docs: DataFrame, shingle_words: int = 5, threshold_percent: int
     """``docs`` with one document of each group of near duplicates, all columns kept."""
     dropped = (near_duplicates(docs, shingle_words, threshold_percent)
                .where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct())
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")

@@ -26,3 +26,9 @@ def test_texts_without_letters_and_missing_labels(spark):
     unlearned = with_language(docs, fit(docs.where("lang is null"))).collect()
     assert {r.lang_pred for r in unlearned} == {"und"}
     assert {r.languages for r in unlearned if r.score > 0} == {1, 2, 6}
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ 12 ² _", "en", 0.5), (2, "½ a word", "en", 0.5)], "doc_id long, text string, lang string, score double")
+    found = {r.doc_id: (r.lang_pred, r.score > 0) for r in with_language(docs, fit(docs)).collect()}
+    assert found == {1: ("und", False), 2: ("en", True)}

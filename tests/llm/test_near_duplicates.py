@@ -76,3 +76,8 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     assert [(r.component_id, r.kept) for r in rows if r.doc_id == 5] == [(5, True)] * 2
     assert near_duplicates(docs.limit(0)).count() == 0
     assert deduplicated(docs.where("doc_id = 5 or text like 'a%'")).where("doc_id = 9").count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 5), (2, "a b c d e f", 6)], "doc_id long, text string, dropped long")
+    assert [tuple(r) for r in deduplicated(docs).collect()] == [(1, "a b c d e f", 5)]
