@@ -1,21 +1,21 @@
 """Elo ratings of every team, replayed over all finished matches in kickoff order.
 
 A rating update needs both teams' ratings from just before the match, so
-matches cannot all be processed at once; but matches whose teams have no
-earlier unprocessed match are independent.  Each round processes exactly
-those -- for every team, its next match, if the opponent is also at that
-match -- in one pass over the cached matches, so a round handles every
-team in parallel and the number of rounds is the length of the longest
-chain of dependent matches, not the number of matches.
+matches cannot all be processed at once.  They are dealt out by competition,
+and each round replays, side by side, what every competition can on its own: a match waits
+only if one of its teams has an earlier match in another competition that has
+not been replayed yet.  The number of rounds is thus the number of times that
+a chain of dependent matches changes its competition, not its length.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookup import BROADCAST_ROW_LIMIT
 from matchmart.session import checkpoint_root
 
 START_RATING = 1500.0
@@ -28,7 +28,7 @@ def elo_matches(stg_matches: DataFrame) -> DataFrame:
                           & F.col("home_score").isNotNull()
                           & F.col("away_score").isNotNull() & F.col("home_team_id").isNotNull()
                           & F.col("away_team_id").isNotNull() & (F.col("home_team_id") != F.col("away_team_id")))
-    m = m.select("match_id", "match_at_utc", F.col("home_team_id").alias("home"), F.col("away_team_id").alias("away"),
+    m = m.select("match_id", "match_at_utc", "competition", F.col("home_team_id").alias("home"), F.col("away_team_id").alias("away"),
                  F.when(F.col("home_score") > F.col("away_score"), 1.0)
                  .when(F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0).alias("s"))
     sides = (m.select("match_id", "match_at_utc", F.col("home").alias("team"), F.lit("home").alias("side"))
@@ -38,69 +38,51 @@ def elo_matches(stg_matches: DataFrame) -> DataFrame:
     home_seq = seq.where(F.col("side") == "home").select("match_id", F.col("seq").alias("home_seq"))
     away_seq = seq.where(F.col("side") == "away").select("match_id", F.col("seq").alias("away_seq"))
     return m.join(home_seq, "match_id").join(away_seq, "match_id").select(
-        "match_id", "home", "away", "s", "home_seq", "away_seq")
+        "match_id", "match_at_utc", "competition", "home", "away", "s", "home_seq", "away_seq")
 
 
-def _state_columns(spark, matches: DataFrame, state: dict, start: float):
-    """Pre-match ratings and match counts of both teams as columns over ``matches``.
+def _replay(matches: DataFrame, state: dict[int, tuple[float, int, float]], start: float, k: float) -> DataFrame:
+    """New ``team, rating, played, peak`` of the teams with matches that can be replayed from ``state``."""
+    known = matches.sparkSession.sparkContext.broadcast(state)
 
-    Up to :data:`BROADCAST_ROW_LIMIT` teams the state travels inside the plan
-    as one constant map (folded from two array literals); above that it is
-    joined as a table.
-    """
-    if not state:
-        zero = F.lit(0).cast("bigint")
-        return F.lit(start), F.lit(start), zero, zero, matches
-    teams = list(state)
-    if len(teams) <= BROADCAST_ROW_LIMIT:
-        keys = F.lit(teams).cast("array<bigint>")
-        rating = F.map_from_arrays(keys, F.lit([state[t][0] for t in teams]).cast("array<double>"))
-        played = F.map_from_arrays(keys, F.lit([state[t][1] for t in teams]).cast("array<bigint>"))
-        return (F.coalesce(rating[F.col("home")], F.lit(start)), F.coalesce(rating[F.col("away")], F.lit(start)),
-                F.coalesce(played[F.col("home")], F.lit(0).cast("bigint")),
-                F.coalesce(played[F.col("away")], F.lit(0).cast("bigint")), matches)
-    current = spark.createDataFrame(pd.DataFrame({
-        "team_id": pd.array(teams, dtype="Int64"),
-        "rating": pd.array([state[t][0] for t in teams], dtype="Float64"),
-        "played": pd.array([state[t][1] for t in teams], dtype="Int64")}),
-        "team_id bigint, rating double, played bigint")
-    pool = (matches.join(current.select(F.col("team_id").alias("home"), F.col("rating").alias("_rh"),
-                                        F.col("played").alias("_nh")), "home", "left")
-            .join(current.select(F.col("team_id").alias("away"), F.col("rating").alias("_ra"),
-                                 F.col("played").alias("_na")), "away", "left"))
-    return (F.coalesce("_rh", F.lit(start)), F.coalesce("_ra", F.lit(start)), F.coalesce("_nh", F.lit(0)),
-            F.coalesce("_na", F.lit(0)), pool)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, now = known.value, {}
+        new = (start, 0, float("-inf"))
+        for batch in batches:
+            for home, away, s, home_seq, away_seq in zip(*(c.to_pylist() for c in batch.columns)):
+                rh, nh, high = now.get(home) or before.get(home, new)
+                ra, na, top = now.get(away) or before.get(away, new)
+                if home_seq == nh + 1 and away_seq == na + 1:
+                    delta = k * (s - 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0)))
+                    now[home] = rh + delta, home_seq, max(high, rh + delta)
+                    now[away] = ra - delta, away_seq, max(top, ra - delta)
+        rows = [(team, *values) for team, values in now.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+            (pa.int64(), pa.float64(), pa.int64(), pa.float64()))], ["team", "rating", "played", "peak"])
+
+    return (matches.select("home", "away", "s", "home_seq", "away_seq")
+            .mapInArrow(run, "team long, rating double, played long, peak double"))
 
 
 def elo_ratings(stg_matches: DataFrame, start: float = START_RATING, k: float = K_FACTOR) -> DataFrame:
     """``team_id, rating, matches, peak_rating`` after replaying every finished match.
 
-    The matches stay cached on the executors.  The model state -- one
-    rating, match count and peak per team, so its size is the number of
-    teams, not of matches -- is shipped to each round as a constant lookup
-    map (or joined as a table when there are very many teams), and each
-    round returns at most one rating per team.
+    The matches stay on the executors, in kickoff order within each
+    competition.  The model state -- one rating, match count and peak per
+    team, so its size is the number of teams, not of matches -- is sent to
+    each round, which returns the teams that it has moved.
     """
     spark = stg_matches.sparkSession
     checkpoint_root(spark)
-    # each round is a narrow pass over the matches: one partition per core is enough
-    matches = elo_matches(stg_matches).repartition(spark.sparkContext.defaultParallelism).checkpoint().persist()
-    total = matches.count()
-    state: dict[int, list] = {}
-    processed = 0
-    while processed < total:
-        rh, ra, nh, na, pool = _state_columns(spark, matches, state, start)
-        ready = pool.where((F.col("home_seq") == nh + 1) & (F.col("away_seq") == na + 1))
-        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (ra - rh) / F.lit(400.0)))
-        delta = F.lit(k) * (F.col("s") - expected)
-        moves = ready.select("home", "away", (rh + delta).alias("new_home"), (ra - delta).alias("new_away")).toPandas()
-        if moves.empty:
+    matches = (elo_matches(stg_matches).repartition(spark.sparkContext.defaultParallelism, "competition")
+               .sortWithinPartitions(F.col("match_at_utc").asc_nulls_last(), "match_id").checkpoint())
+    left = matches.count()
+    state: dict[int, tuple[float, int, float]] = {}
+    while left:
+        moved = _replay(matches, state, start, k).toArrow().to_pylist()
+        if not moved:
             raise RuntimeError("Elo replay made no progress; match sequence numbers are inconsistent")
-        for home, away, new_home, new_away in moves.itertuples(index=False, name=None):
-            for team, rating in ((int(home), float(new_home)), (int(away), float(new_away))):
-                prev = state.get(team)
-                state[team] = [rating, (prev[1] if prev else 0) + 1, max(rating, prev[2]) if prev else rating]
-        processed += len(moves)
-    matches.unpersist()
-    rows = [(t, v[0], v[1], v[2]) for t, v in state.items()]
+        left -= sum(r["played"] - state.get(r["team"], (start, 0, start))[1] for r in moved) // 2
+        state |= {r["team"]: (r["rating"], r["played"], r["peak"]) for r in moved}
+    rows = [(team, *values) for team, values in state.items()]
     return spark.createDataFrame(rows, "team_id bigint, rating double, matches bigint, peak_rating double")
