@@ -1,18 +1,20 @@
 """Statistical models fitted with Spark aggregations: team goal rates and a
 match-outcome classifier.
 
-Both are fitted by Newton's method.  Each iteration is one distributed
-aggregation over the training rows that returns the gradient and Hessian
-of the penalised log-likelihood -- their size depends on the number of
-parameters, never on the number of rows -- and the small linear solve for
-the step is done on the driver with NumPy.
+Both are fitted by Newton's method, with sums over the training rows taken
+in Spark.  The classifier has a handful of parameters, so its gradient and
+Hessian come from one aggregation and the step is solved on the driver.  The
+goal rates have two parameters per team; their steps come from products with
+the Hessian, each one pass over the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ CLASSIFIER_L2 = 0.01
 #: Newton iterations stop when no parameter moves more than this.
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 100
+#: Relative error of a single step of the goal model; later steps make up for it.
+STEP_ACCURACY = 0.01
 
 
 # --- goal rates ------------------------------------------------------------------
@@ -38,6 +42,97 @@ def goal_model_training(stg_matches: DataFrame, split) -> DataFrame:
                              & (F.col("match_at_utc") < ntz_literal(split)))
 
 
+class _GoalSums:
+    """Sums over all pairings of teams that the fit of the goal rates needs.
+
+    Parameters are ``mu``, ``h``, the attack and then the defence strength of
+    every team.  The pairings stay in Spark; a pass sends one or two vectors
+    of that length to the tasks and brings up to three back.
+    """
+
+    def __init__(self, pairings: DataFrame, n_teams: int):
+        self.pairings = pairings
+        self.n_teams = n_teams
+
+    def _pass(self, names: list[str], values: Callable[..., list[tuple[np.ndarray, np.ndarray]]],
+              *vectors: np.ndarray) -> list[np.ndarray]:
+        """Sums per parameter of what ``values`` gives for each of ``names``: a figure for the home and one for the away goals."""
+        n_teams, sent = self.n_teams, self.pairings.sparkSession.sparkContext.broadcast(vectors)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((len(names), 2 + 2 * n_teams))
+            for batch in batches:
+                home, away, n, home_goals, away_goals = (c.to_numpy() for c in batch.columns)
+                linear = []
+                for v in sent.value:
+                    att, deff = v[2:2 + n_teams], v[2 + n_teams:]
+                    linear.append((v[0] + v[1] + att[home] - deff[away], v[0] + att[away] - deff[home]))
+                for total, (x, y) in zip(totals, values(n, home_goals, away_goals, *linear)):
+                    total[0] += x.sum() + y.sum()
+                    total[1] += x.sum()
+                    total[2:2 + n_teams] += np.bincount(home, x, n_teams) + np.bincount(away, y, n_teams)
+                    total[2 + n_teams:] -= np.bincount(away, x, n_teams) + np.bincount(home, y, n_teams)
+            at = np.flatnonzero(totals.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(total[at]) for total in totals)], ["at", *names])
+
+        found = (self.pairings.mapInArrow(run, ", ".join(["at long", *(f"{name} double" for name in names)]))
+                 .groupBy("at").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
+        sent.destroy()
+        sums = np.zeros((len(names), 2 + 2 * n_teams))
+        for total, name in zip(sums, names):
+            total[found["at"].to_numpy()] = found[name].to_numpy()
+        return list(sums)
+
+    def slope(self, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The log-likelihood, its gradient, and the diagonal of its negative Hessian."""
+
+        def values(n, home_goals, away_goals, eta):
+            home, away = n * np.exp(eta[0]), n * np.exp(eta[1])
+            return [(home_goals * eta[0] - home, away_goals * eta[1] - away), (home_goals - home, away_goals - away), (home, away)]
+
+        loglik, gradient, weights = self._pass(["loglik", "gradient", "weight"], values, theta)
+        return float(loglik[0]), gradient, np.abs(weights)
+
+    def curvature(self, theta: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """The negative Hessian of the log-likelihood at ``theta`` times ``direction``."""
+
+        def values(n, home_goals, away_goals, eta, change):
+            return [(n * np.exp(eta[0]) * change[0], n * np.exp(eta[1]) * change[1])]
+
+        return self._pass(["product"], values, theta, direction)[0]
+
+
+def _newton_step(curvature: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, grad: np.ndarray,
+                 penalty: float) -> np.ndarray:
+    """Solve ``curvature(step) = grad`` by conjugate gradients, without ever forming the matrix."""
+    # every parameter is scaled by itself; mu, h and shifts of all attack or all defence strengths, which
+    # make up for each other, are solved together
+    n_teams = len(grad) // 2 - 1
+    home, away = np.array([1.0, 1.0, 1.0, -1.0]), np.array([1.0, 0.0, 1.0, -1.0])
+    shifts = np.linalg.pinv(diagonal[1] * np.outer(home, home) + (diagonal[0] - diagonal[1]) * np.outer(away, away)
+                            + np.diag([0.0, 0.0, penalty, penalty]) * 2 * n_teams, hermitian=True)
+
+    def scaled(r: np.ndarray) -> np.ndarray:
+        mu, h, att, deff = shifts @ [r[0], r[1], r[2:2 + n_teams].sum(), r[2 + n_teams:].sum()]
+        return np.concatenate([[mu, h], r[2:2 + n_teams] / diagonal[2:2 + n_teams] + att,
+                               r[2 + n_teams:] / diagonal[2 + n_teams:] + deff])
+
+    step, rest = np.zeros(len(grad)), grad.copy()
+    direction = z = scaled(rest)
+    size = first = float(rest @ z)
+    for _ in range(len(grad) + MAX_ITERATIONS):
+        if size <= STEP_ACCURACY ** 2 * first:
+            break
+        image = curvature(direction)
+        length = size / float(direction @ image)
+        step += length * direction
+        rest -= length * image
+        z = scaled(rest)
+        before, size = size, float(rest @ z)
+        direction = z + size / before * direction
+    return step
+
+
 def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) -> tuple[float, float, DataFrame]:
     """Fit ``log E[home goals] = mu + h + att[home] - def[away]`` and
     ``log E[away goals] = mu + att[away] - def[home]``.
@@ -45,95 +140,51 @@ def fit_goal_rates(training: DataFrame, penalty: float = GOAL_MODEL_PENALTY) ->
     Maximises the Poisson log-likelihood minus ``penalty`` x the sum of
     squared attack and defence strengths.  Matches are first reduced to one
     row per (home team, away team) pairing with match counts and goal sums,
-    which are sufficient statistics.  Returns ``mu``, ``h`` and a DataFrame
-    ``team_id, att, def``.
+    which are sufficient statistics.  Newton steps are found by conjugate
+    gradients, so the driver holds a few numbers per team and never a Hessian.
+    Returns ``mu``, ``h`` and a DataFrame ``team_id, att, def``.
     """
     spark = training.sparkSession
     pairs = (training.groupBy(F.col("home_team_id").alias("ht"), F.col("away_team_id").alias("at"))
              .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("home_score").cast("double").alias("yh"),
                   F.sum("away_score").cast("double").alias("ya"))).persist()
-    team_ids = [r[0] for r in pairs.select(F.col("ht").alias("t")).union(pairs.select("at")).distinct()
-                .orderBy("t").collect()]
-    if not team_ids:
-        raise ValueError("no finished match to learn from before the split")
-    index = {t: i for i, t in enumerate(team_ids)}
+    team_ids = np.sort(pairs.select(F.col("ht").alias("t")).union(pairs.select("at")).distinct().toArrow()["t"].to_numpy())
     n_teams = len(team_ids)
-    size = 2 + 2 * n_teams                       # mu, h, att[0..T), def[0..T)
-    theta = np.zeros(size)
-    totals = pairs.agg(F.sum("n"), F.sum("yh"), F.sum("ya")).first()
-    if totals[0]:
-        theta[0] = np.log(max((totals[1] + totals[2]) / (2 * totals[0]), 1e-9))
-    idx = spark.createDataFrame([(t, i) for t, i in index.items()], "team_id bigint, k int")
-    keyed = (pairs.join(maybe_broadcast(idx.select(F.col("team_id").alias("ht"), F.col("k").alias("kh"))), "ht")
-             .join(maybe_broadcast(idx.select(F.col("team_id").alias("at"), F.col("k").alias("ka"))), "at")
+    if not n_teams:
+        raise ValueError("no finished match to learn from before the split")
+    idx = maybe_broadcast(spark.createDataFrame(pa.table({"team_id": team_ids, "k": np.arange(n_teams)})))
+    keyed = (pairs.join(idx.select(F.col("team_id").alias("ht"), F.col("k").alias("kh")), "ht")
+             .join(idx.select(F.col("team_id").alias("at"), F.col("k").alias("ka")), "at")
              .select("kh", "ka", "n", "yh", "ya")).persist()
+    sums = _GoalSums(keyed, n_teams)
+    shrink = np.r_[0.0, 0.0, np.full(2 * n_teams, 2 * penalty)]
 
-    def penalised_loglik_parts(theta: np.ndarray):
-        params = spark.createDataFrame(
-            [(int(i), float(theta[2 + i]), float(theta[2 + n_teams + i])) for i in range(n_teams)],
-            "k int, att double, def double")
-        p = maybe_broadcast(params)
-        rows = (keyed.join(p.select(F.col("k").alias("kh"), F.col("att").alias("att_h"), F.col("def").alias("def_h")), "kh")
-                .join(p.select(F.col("k").alias("ka"), F.col("att").alias("att_a"), F.col("def").alias("def_a")), "ka"))
-        eta_h = F.lit(theta[0]) + F.lit(theta[1]) + F.col("att_h") - F.col("def_a")
-        eta_a = F.lit(theta[0]) + F.col("att_a") - F.col("def_h")
-        rows = rows.select("kh", "ka", "n", "yh", "ya", eta_h.alias("eh"), eta_a.alias("ea")) \
-            .select("*", (F.col("n") * F.exp("eh")).alias("wh"), (F.col("n") * F.exp("ea")).alias("wa"))
-        # gradient and Hessian entries as (i, j, value) triples, summed per entry
-        mu, h = 0, 1
-        att_h, att_a = F.col("kh") + 2, F.col("ka") + 2
-        def_h, def_a = F.col("kh") + 2 + n_teams, F.col("ka") + 2 + n_teams
-        rh, ra = F.col("yh") - F.col("wh"), F.col("ya") - F.col("wa")
-        home_vars = [(F.lit(mu), 1.0), (F.lit(h), 1.0), (att_h, 1.0), (def_a, -1.0)]
-        away_vars = [(F.lit(mu), 1.0), (att_a, 1.0), (def_h, -1.0)]
-        entries = []
-        for vars_, r, w in ((home_vars, rh, F.col("wh")), (away_vars, ra, F.col("wa"))):
-            for i, si in vars_:
-                entries.append(F.struct(i.cast("int").alias("i"), F.lit(-1).alias("j"), (r * si).alias("v")))
-                for j, sj in vars_:
-                    entries.append(F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"),
-                                            (-w * si * sj).alias("v")))
-        loglik = (F.col("yh") * F.col("eh") - F.col("wh") + F.col("ya") * F.col("ea") - F.col("wa"))
-        entries.append(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), loglik.alias("v")))
-        exploded = rows.select(F.inline(F.array(*entries)))
-        sums = exploded.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
-        ll = 0.0
-        grad = np.zeros(size)
-        hess = np.zeros((size, size))
-        for r in sums:
-            if r.i == -1:
-                ll += r.v
-            elif r.j == -1:
-                grad[r.i] += r.v
-            else:
-                hess[r.i, r.j] += r.v
-        strengths = theta[2:]
-        ll -= penalty * float(strengths @ strengths)
-        grad[2:] -= 2 * penalty * strengths
-        hess[2:, 2:] -= 2 * penalty * np.eye(size - 2)
-        return ll, grad, hess
-
-    ll, grad, hess = penalised_loglik_parts(theta)
+    def parts(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        ll, grad, weights = sums.slope(theta)
+        return ll - 0.5 * float(shrink @ theta ** 2), grad - shrink * theta, weights + shrink
+
+    theta = np.zeros(2 + 2 * n_teams)            # mu, h, att[0..T), def[0..T)
+    totals = pairs.agg(F.sum("n"), F.sum("yh"), F.sum("ya")).first()
+    theta[0] = np.log(max((totals[1] + totals[2]) / (2 * totals[0]), 1e-9))
+    ll, grad, weights = parts(theta)
     for _ in range(MAX_ITERATIONS):
-        step = np.linalg.solve(hess, -grad)
+        step = _newton_step(lambda d: sums.curvature(theta, d) + shrink * d, weights, grad, penalty)
         scale = 1.0
         while True:
             candidate = theta + scale * step
-            new_ll, new_grad, new_hess = penalised_loglik_parts(candidate)
-            if new_ll >= ll - 1e-12 or scale < 1e-6:
+            new_ll, new_grad, new_weights = parts(candidate)
+            if new_ll >= ll - 1e-12 * max(1.0, abs(ll)) or scale < 1e-6:
                 break
             scale /= 2
-        moved = float(np.max(np.abs(candidate - theta))) if size else 0.0
-        theta, ll, grad, hess = candidate, new_ll, new_grad, new_hess
+        moved = float(np.max(np.abs(candidate - theta)))
+        theta, ll, grad, weights = candidate, new_ll, new_grad, new_weights
         if moved < TOLERANCE:
             break
     else:
         raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
     keyed.unpersist()
     pairs.unpersist()
-    strengths = spark.createDataFrame(
-        [(int(t), float(theta[2 + i]), float(theta[2 + n_teams + i])) for t, i in index.items()],
-        "team_id bigint, att double, def double")
+    strengths = spark.createDataFrame(pa.table({"team_id": team_ids, "att": theta[2:2 + n_teams], "def": theta[2 + n_teams:]}))
     return float(theta[0]), float(theta[1]), strengths
 
 

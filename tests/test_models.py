@@ -6,12 +6,14 @@ from __future__ import annotations
 import json
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from matchmart import jobs
+from matchmart.plans.models import fit_goal_rates
 from matchmart.plans.staging import stg_matches
 from matchmart.sources.tables import RawTables
 from tests.conftest import data_root
@@ -94,6 +96,22 @@ def test_goal_rate_model_matches_direct_newton(spark):
         assert got.loc[r.match_id, "expected_away_goals"] == pytest.approx(ea, rel=1e-6)
 
 
+def test_goal_rates_of_many_teams_need_no_matrix_of_all_teams(spark):
+    rows = spark.range(6000).selectExpr("id % 2000 home_team_id", "(id * 7 + 1) % 2000 away_team_id", "id % 4 home_score", "id % 3 away_score")
+    tracemalloc.start()
+    try:
+        mu, h, strengths = fit_goal_rates(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4000 ** 2 * 8 / 4
+    s = strengths.toPandas().set_index("team_id")
+    rows = rows.toPandas()
+    home, away = s.loc[rows.home_team_id].reset_index(), s.loc[rows.away_team_id].reset_index()
+    assert np.exp(mu + h + home["att"] - away["def"]).sum() == pytest.approx(rows.home_score.sum(), rel=1e-8)
+    assert np.exp(mu + away["att"] - home["def"]).sum() == pytest.approx(rows.away_score.sum(), rel=1e-8)
+
+
 def test_outcome_classifier_matches_direct_newton(spark):
     base = folder("sf0.01")
     feats = ["home_implied_prob", "away_implied_prob", "draw_implied_prob"]
