@@ -45,14 +45,15 @@ def write_ndjson_batches(lines: DataFrame, out_dir: str) -> None:
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
-    """Write lines as one NDJSON file per ``feed, landed_at, file``, in order of ``line_no``.
+    """Write lines as one gzipped NDJSON file per ``feed, landed_at, file``, in order of ``line_no``.
 
-    The files lie in ``folder/feed=<feed>/landed_at=<time>/file=<file>/``.
+    The files lie in ``folder/feed=<feed>/landed_at=<time>/file=<file>/``.  Payloads
+    repeat their field names in every line, so they take a small part of the room packed.
     """
     keys = ["feed", "landed_at", "file"]
     (lines.withColumn("landed_at", F.date_format("landed_at", LANDED_FORMAT)).repartition(*keys)
      .sortWithinPartitions(*keys, "line_no").select(*keys, "line")
-     .write.partitionBy(*keys).option("lineSep", "\n").text(folder))
+     .write.partitionBy(*keys).option("lineSep", "\n").option("compression", "gzip").text(folder))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import schemas
+from matchmart.operators.lookup import maybe_broadcast
 from matchmart.sources import landing
 from matchmart.sources.seeds import read_seed_csv
 from matchmart.sources.tables import RawTables
@@ -47,7 +48,7 @@ class RawStore(RawTables):
         is no JSON object loads nothing; it is looked at again next time.
         """
         load_id = uuid.uuid4().hex
-        loaded = self.loads().where("malformed_lines = 0").select("file_name")
+        loaded = maybe_broadcast(self.loads().where("malformed_lines = 0").select("file_name"))  # spares shuffling the lines
         new = lines.join(loaded, "file_name", "left_anti")
         path = f"{self.base_dir}/checked/{load_id}"
         (landing.file_status(new).withColumn("feed", landing.feed_of(F.col("file_name"))).withColumn("load_id", F.lit(load_id))

@@ -43,6 +43,14 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert [(r.sport, r.event_date, r.loaded_at) for r in store.odds_raw.collect()] == [("1", date(2025, 6, 1), T2)]
 
 
+def test_written_files_are_packed(spark, tmp_path):
+    lines = [("matches", T1, "one", i, match(i)) for i in range(2000)]
+    ndjson.write_files(spark.createDataFrame(lines, LINES), f"{tmp_path}/files")
+    (path,) = (tmp_path / "files").rglob("part-*")
+    assert path.stat().st_size < sum(len(line[-1]) for line in lines) / 4
+    assert [r.line for r in ndjson.read_files(spark, f"{tmp_path}/files").collect()] == [line[-1] for line in lines]
+
+
 def test_a_broken_off_load_is_not_read(spark, tmp_path):
     ndjson.write_files(spark.createDataFrame([("matches", T1, "one", 1, match(1))], LINES), f"{tmp_path}/files")
     store = RawStore(spark, f"{tmp_path}/raw")
