@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.storage import stored, worker_copy
+from matchmart.llm.storage import in_parts, stored, worker_copy
 
 #: Split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,7 +81,7 @@ def token_streams(docs: DataFrame, tokenizer_dir: str, end_id: int) -> DataFrame
         ids = worker_copy(memory, lambda: ChunkIds(byte_encoder(read_ranks(tokenizer_dir)), added_tokens(tokenizer_dir)))
         part, at = TaskContext.get().partitionId(), 0
         end = array("H", [end_id]).tobytes()
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = [ids.of(text or "") + end for text in batch.column(1).to_pylist()]
             lengths = np.array([len(row) // 2 for row in rows], np.int64)
             starts = at + np.cumsum(lengths) - lengths
@@ -110,7 +110,7 @@ def packed(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id: int
     places = {part: place for (part, _), place in zip(totals, before)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for part, doc_id, at, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.frombuffer(ids, np.uint16).astype("<u4")
